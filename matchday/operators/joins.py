@@ -1,0 +1,20 @@
+"""Joins against lookup tables, broadcast only below a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (rows) that is shipped to every executor.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def lookup_side(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint ``lookup`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count is taken once on the (small) lookup.  Above the limit the hint is
+    left off and Spark shuffles both sides, so memory never depends on an
+    unchecked table size.
+    """
+    n = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if n <= max_rows else lookup
