@@ -36,33 +36,42 @@ def is_number_text(c) -> Column:
     return clean_text(c).rlike(NUMBER_PATTERN)
 
 
-def parse_double(c) -> Column:
-    """Cleaned text to double when it reads as a decimal number, else null."""
-    t = clean_text(c)
+def _cleaned(c, cleaned: bool) -> Column:
+    return _col(c) if cleaned else clean_text(c)
+
+
+def parse_double(c, cleaned: bool = False) -> Column:
+    """Text to double when it reads as a decimal number, else null.
+
+    ``cleaned`` says the text is already trimmed with missing tokens nulled.
+    """
+    t = _cleaned(c, cleaned)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
-def parse_int(c) -> Column:
+def parse_int(c, cleaned: bool = False) -> Column:
     """Decimal text truncated toward zero ('3.7' -> 3, '1e3' -> 1000); else null."""
-    return parse_double(c).try_cast("int")
+    return parse_double(c, cleaned).try_cast("int")
 
 
-def parse_bool(c) -> Column:
+def parse_bool(c, cleaned: bool = False) -> Column:
     """'true' / 'false' in any letter case; anything else is null."""
-    t = F.lower(clean_text(c))
+    t = F.lower(_cleaned(c, cleaned))
     return F.when(t == "true", F.lit(True)).when(t == "false", F.lit(False))
 
 
-def parse_utc_timestamp(c) -> Column:
+# Accepted layouts of a kickoff time, both read as UTC.
+ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+SPACED_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
+
+def parse_utc_timestamp(c, cleaned: bool = False) -> Column:
     """ISO ``YYYY-MM-DDTHH:MM:SSZ`` or ``YYYY-MM-DD HH:MM:SS`` read as UTC.
 
     The zone is written into the pattern, so the result does not depend on the
-    session time zone.
+    session time zone.  Only the matched layout is parsed.
     """
-    t = clean_text(c)
+    t = _cleaned(c, cleaned)
     iso = F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
     spaced = F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
-    return (
-        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"), iso)
-        .when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), spaced)
-    )
+    return F.when(t.rlike(ISO_UTC_PATTERN), iso).when(t.rlike(SPACED_UTC_PATTERN), spaced)

@@ -28,8 +28,9 @@ HIDDEN_TOLERANCE_DAYS = 0.5
 SHORT_REST_DAYS = 4
 REST_CAP_DAYS = 30
 
-_TAG_FRONT = r"^([a-z]{2,3})\s+\S"
-_TAG_END = r"\S\s+([a-z]{2,3})$"
+# A country tag: 2-3 lower-case letters before the first, or after the last, space.
+_TAG_FRONT = r"^[a-z]{2,3}(?=\s)"
+_TAG_END = r"(?<=\s)[a-z]{2,3}$"
 
 
 def parse_tagged_names(df: DataFrame, col: str, competition: str = "Competition_Name") -> DataFrame:
@@ -39,8 +40,8 @@ def parse_tagged_names(df: DataFrame, col: str, competition: str = "Competition_
     (tag ``eng``, or no tag in a domestic cup).
     """
     c = F.col(col)
-    front = F.regexp_extract(c, r"^([a-z]{2,3})\s+", 1)
-    end = F.regexp_extract(c, r"\s+([a-z]{2,3})$", 1)
+    front = F.regexp_extract(c, _TAG_FRONT, 0)
+    end = F.regexp_extract(c, _TAG_END, 0)
     tag = F.when(c.rlike(_TAG_FRONT), front).when(c.rlike(_TAG_END), end)
     club = (
         F.when(c.rlike(_TAG_FRONT), F.regexp_replace(c, r"^[a-z]{2,3}\s+", ""))
@@ -58,12 +59,9 @@ def parse_tagged_names(df: DataFrame, col: str, competition: str = "Competition_
     )
 
 
-def cup_sides(cups: DataFrame) -> DataFrame:
-    """One row per club per match (Home and Away), null dates and clubs dropped."""
-    sides = cups.unpivot(
-        ["Competition_Name", "Season_End_Year", "Date"], ["Home", "Away"], "venue", "raw_name"
-    )
-    return sides.filter(F.col("Date").isNotNull() & F.col("raw_name").isNotNull())
+def cup_sides(cups: DataFrame, sides=("Home", "Away")) -> DataFrame:
+    """One row per club per match (``venue``, ``raw_name``), null dates and clubs dropped."""
+    return cup_sides_any_date(cups, sides).filter(F.col("Date").isNotNull())
 
 
 def cup_club_names(cups: DataFrame) -> DataFrame:
@@ -74,11 +72,11 @@ def cup_club_names(cups: DataFrame) -> DataFrame:
     )
 
 
-def cup_sides_any_date(cups: DataFrame) -> DataFrame:
-    sides = cups.unpivot(
-        ["Competition_Name", "Season_End_Year", "Date"], ["Home", "Away"], "venue", "raw_name"
-    )
-    return sides.filter(F.col("raw_name").isNotNull())
+def cup_sides_any_date(cups: DataFrame, sides=("Home", "Away")) -> DataFrame:
+    """One row per club per match, whatever the date; null club names dropped."""
+    ids = [c for c in cups.columns if c not in sides]
+    long = cups.unpivot(ids, list(sides), "venue", "raw_name")
+    return long.filter(F.col("raw_name").isNotNull())
 
 
 def canonicalize(df: DataFrame, col: str, lookup: DataFrame, src: str = "fbref", dst: str = "team",

@@ -70,24 +70,49 @@ def filter_labels(df: DataFrame, col: str, allowed=ALLOWED_POSITIONS, keep_null:
     return df.filter(ok | c.isNull() if keep_null else ok)
 
 
+# Hidden column carrying a hash of the raw row, used only to break ties
+# deterministically; reports drop it.
+ROW_HASH = "_row_hash"
+
+
+def with_row_hash(raw: DataFrame) -> DataFrame:
+    """Add ``ROW_HASH``: a hash of every raw text cell of the row."""
+    return raw.withColumn(ROW_HASH, F.xxhash64(*[F.col(f"`{c}`") for c in raw.columns]))
+
+
 def coerce_types(df: DataFrame) -> DataFrame:
     """Cast every known column that exists; absent ones become typed nulls.
 
-    Failures become null (see ``functions.text``).  ``price`` is ``value / 10``.
+    Two projections: the first trims each source column and nulls missing
+    tokens once, the second parses the cleaned text.  Keeping them apart
+    lets every parser refer to a cleaned column instead of repeating the
+    cleaning expression.  Failures become null (see ``functions.text``).
+    ``price`` is ``value / 10``.  A ``ROW_HASH`` column, if present, is
+    carried along.
     """
     present = set(df.columns)
+    sources = list(dict.fromkeys(
+        source_column(c) for c in STRING_COLUMNS + INT_COLUMNS + DOUBLE_COLUMNS + BOOL_COLUMNS + TIMESTAMP_COLUMNS
+    ))
+    extra = [ROW_HASH] if ROW_HASH in present else []
+    cleaned = df.select(
+        *[(clean_text(F.col(f"`{s}`")) if s in present else F.lit(None).cast("string")).alias(s) for s in sources],
+        *extra,
+    )
 
     def src(name):
-        s = source_column(name)
-        return F.col(f"`{s}`") if s in present else F.lit(None).cast("string")
-
-    cols = [clean_text(src(c)).alias(c) for c in STRING_COLUMNS]
-    cols += [parse_int(src(c)).alias(c) for c in INT_COLUMNS]
-    cols += [parse_double(src(c)).alias(c) for c in DOUBLE_COLUMNS]
-    cols += [(parse_int(src("value")) / F.lit(10.0)).alias("price")]
-    cols += [parse_bool(src(c)).alias(c) for c in BOOL_COLUMNS]
-    cols += [parse_utc_timestamp(src(c)).alias(c) for c in TIMESTAMP_COLUMNS]
-    return df.select(cols)
+        return F.col(f"`{source_column(name)}`")
+
+    value = parse_int(src("value"), cleaned=True)
+    return cleaned.select(
+        *[src(c).alias(c) for c in STRING_COLUMNS],
+        *[(value if c == "value" else parse_int(src(c), cleaned=True)).alias(c) for c in INT_COLUMNS],
+        *[parse_double(src(c), cleaned=True).alias(c) for c in DOUBLE_COLUMNS],
+        (value / F.lit(10.0)).alias("price"),
+        *[parse_bool(src(c), cleaned=True).alias(c) for c in BOOL_COLUMNS],
+        *[parse_utc_timestamp(src(c), cleaned=True).alias(c) for c in TIMESTAMP_COLUMNS],
+        *extra,
+    )
 
 
 def archive_ingest(raw: DataFrame) -> DataFrame:

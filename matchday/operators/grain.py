@@ -19,22 +19,24 @@ ROLLUP_SUMS = (
 ROLLUP_FIRSTS = ("value", "selected", "transfers_balance", "team", "position", "xP")
 
 
-def dedup_latest(df: DataFrame, keys=PANEL_KEY, ts: str = "kickoff_time") -> DataFrame:
+def dedup_latest(df: DataFrame, keys=PANEL_KEY, ts: str = "kickoff_time", tie: str | None = None) -> DataFrame:
     """One row per key, keeping the latest ``ts`` (nulls last).
 
     Postponed fixtures leave a placeholder at the original, earlier kickoff, so
     the latest row is the one that was played.  Ties go to more minutes, then
-    the later gameweek, then a hash of the whole row, so exact repeats collapse
-    and the choice never depends on input order.  Null key parts form their own
-    group.  Spark plans ``row_number() == 1`` as a per-partition group limit
-    before the window, so only candidate rows are sorted.
+    the later gameweek, then the ``tie`` column (a row hash), so exact repeats
+    collapse and the choice never depends on input order.  Null key parts
+    form their own group.  Spark plans ``row_number() == 1`` as a
+    per-partition group limit before the window, so only candidate rows are
+    sorted.
     """
     order = [F.col(ts).desc_nulls_last()]
     if "minutes" in df.columns:
         order.append(F.col("minutes").desc_nulls_last())
     if "gw" in df.columns:
         order.append(F.col("gw").desc_nulls_last())
-    order.append(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    if tie is not None:
+        order.append(F.col(tie))
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
@@ -61,9 +63,16 @@ def sequence_features(df: DataFrame, keys=PLAYER, ts: str = "kickoff_time",
     )
 
 
-def fixture_panel(typed: DataFrame) -> DataFrame:
-    """Typed archive to the fixture panel: grain repair, then sequence features."""
-    return sequence_features(dedup_latest(typed))
+def fixture_panel(typed: DataFrame, tie: str | None = None) -> DataFrame:
+    """Typed archive to the fixture panel: grain repair, then sequence features.
+
+    Rows are hash-partitioned once by (season, element): that clustering
+    satisfies both the de-duplication window (season, element, fixture) and
+    the per-player sequence window, so the panel costs a single shuffle.
+    """
+    clustered = typed.repartition(*PLAYER)
+    out = sequence_features(dedup_latest(clustered, tie=tie))
+    return out.drop(tie) if tie is not None else out
 
 
 def rescheduled_fixtures(typed: DataFrame) -> DataFrame:

@@ -212,12 +212,14 @@ def tenure_histogram(player_map: DataFrame) -> DataFrame:
     return per.groupBy("seasons").agg(F.count(F.lit(1)).alias("players"))
 
 
-def longest_careers(player_map: DataFrame, roster: DataFrame, k: int = 20) -> DataFrame:
-    """Top ``k`` uids by seasons, then minutes, with every club they played for."""
-    r = roster.select(F.col("season").alias("_s"), F.col("element").alias("_e"), "total_minutes")
-    j = player_map.join(r, (player_map["season"] == F.col("_s")) & player_map["element"].eqNullSafe(F.col("_e")), "left")
+def longest_careers(player_map: DataFrame, k: int = 20) -> DataFrame:
+    """Top ``k`` uids by seasons, then minutes, with every club they played for.
+
+    The player map carries the roster columns (``team``, ``total_minutes``)
+    of each (season, element), so one aggregation per uid suffices.
+    """
     clubs = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.split(F.col("team"), "/")))))
-    per = j.groupBy("player_uid").agg(
+    per = player_map.groupBy("player_uid").agg(
         F.count_distinct("season").alias("seasons"),
         F.coalesce(F.sum("total_minutes"), F.lit(0)).cast("bigint").alias("minutes"),
         F.array_join(clubs, ", ").alias("clubs"),

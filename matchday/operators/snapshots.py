@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions.seasons import season_label, utc_date
+from matchday.operators.joins import lookup_side
 
 ELEMENT_FIELDS = (
     "id", "web_name", "first_name", "second_name", "team", "element_type", "status",
@@ -41,16 +42,16 @@ def capture_context(payloads: DataFrame) -> DataFrame:
 
 
 def first_landings(payloads: DataFrame) -> DataFrame:
-    """Payload rows of each file's first landing; identical copies collapse.
+    """Payload rows of each file's first landing; later landings of a file are ignored.
 
-    Rows of the same file and landing time with different players (a capture
-    split over rows) are all kept.
+    The first landing time per file is a tiny table (one row per capture
+    file), read from two columns only and broadcast behind a size check, so
+    the large payload rows are filtered where they are scanned instead of
+    being shuffled.  Rows of one landing are all kept (a capture may be split
+    over rows); identical copies collapse after flattening.
     """
-    w = Window.partitionBy("file_name").orderBy("landed_at")
-    first = payloads.withColumn("_r", F.rank().over(w)).filter("_r = 1").drop("_r")
-    content = F.xxhash64("snapshot_time", "elements")
-    wc = Window.partitionBy("file_name", "landed_at", content).orderBy(F.lit(1))
-    return first.withColumn("_c", F.row_number().over(wc)).filter("_c = 1").drop("_c")
+    firsts = payloads.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    return payloads.join(lookup_side(firsts), ["file_name", "landed_at"], "left_semi")
 
 
 def flatten_snapshots(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -68,7 +69,7 @@ def flatten_snapshots(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     )
     hours = (F.unix_micros("next_deadline") - F.unix_micros("snapshot_time")) / F.lit(MICROS_PER_HOUR)
     fields = [F.col(f"e.{f}").alias({"id": "element", "team": "team_id"}.get(f, f)) for f in ELEMENT_FIELDS]
-    return rows.select(
+    out = rows.select(
         *fields,
         F.col("e._club").alias("team"),
         season_label("snapshot_time").alias("season"),
@@ -77,6 +78,8 @@ def flatten_snapshots(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
         "current_gw", "next_gw", "next_deadline",
         F.bround(hours, 2).alias("hours_to_deadline"),
     )
+    # An identical copy of a landing gives identical rows; keep one.
+    return out.distinct() if dedupe else out
 
 
 def snapshot_health(log: DataFrame) -> DataFrame:
