@@ -50,8 +50,13 @@ def parse_double(c, cleaned: bool = False) -> Column:
 
 
 def parse_int(c, cleaned: bool = False) -> Column:
-    """Decimal text truncated toward zero ('3.7' -> 3, '1e3' -> 1000); else null."""
-    return parse_double(c, cleaned).try_cast("int")
+    """Decimal text truncated toward zero ('3.7' -> 3, '1e3' -> 1000); else null.
+
+    Plain integer text, by far the most common, is cast directly; only text
+    that is not a plain integer goes through the number pattern and a double.
+    """
+    t = _cleaned(c, cleaned)
+    return F.coalesce(t.try_cast("int"), parse_double(t, cleaned=True).try_cast("int"))
 
 
 def parse_bool(c, cleaned: bool = False) -> Column:

@@ -54,8 +54,13 @@ def first_landings(payloads: DataFrame) -> DataFrame:
     return payloads.join(lookup_side(firsts), ["file_name", "landed_at"], "left_semi")
 
 
-def flatten_snapshots(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
-    """One row per (capture, player) with club short name, gameweek context and hours to deadline."""
+def flatten_snapshots(payloads: DataFrame, dedupe: bool = True, keep=()) -> DataFrame:
+    """One row per (capture, player) with club short name, gameweek context and hours to deadline.
+
+    With ``dedupe`` each file counts once (its first landing) and identical
+    copies collapse; a stream does that with its own state instead.
+    ``keep`` names payload columns to carry to every player row.
+    """
     src = first_landings(payloads) if dedupe else payloads
     ctx = capture_context(src)
 
@@ -64,7 +69,7 @@ def flatten_snapshots(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
         return F.struct(*[e[f].alias(f) for f in ELEMENT_FIELDS], club.alias("_club"))
 
     rows = ctx.select(
-        "snapshot_time", "current_gw", "next_gw", "next_deadline",
+        "snapshot_time", "current_gw", "next_gw", "next_deadline", *keep,
         F.explode(F.transform("elements", enrich)).alias("e"),
     )
     hours = (F.unix_micros("next_deadline") - F.unix_micros("snapshot_time")) / F.lit(MICROS_PER_HOUR)
@@ -77,6 +82,7 @@ def flatten_snapshots(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
         utc_date("snapshot_time").alias("snapshot_date"),
         "current_gw", "next_gw", "next_deadline",
         F.bround(hours, 2).alias("hours_to_deadline"),
+        *keep,
     )
     # An identical copy of a landing gives identical rows; keep one.
     return out.distinct() if dedupe else out

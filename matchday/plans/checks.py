@@ -40,3 +40,9 @@ def assert_same_count(before: DataFrame, after: DataFrame, law: str) -> int:
     if n_before != n_after:
         raise DataLawError(f"{law}: {n_before} rows before, {n_after} after")
     return n_after
+
+
+def table_fingerprint(df: DataFrame) -> DataFrame:
+    """Order-free content fingerprint: row count and the sum of row hashes."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("fp"))

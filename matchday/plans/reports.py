@@ -155,7 +155,7 @@ def panel_with_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     guarantees that the left join keeps the panel's row count.
     """
     panel = stages.fixture_panel(spark, data_dir)
-    rest = stages.club_rest(spark, data_dir, panel, strict=True)
+    rest = stages.club_rest(spark, data_dir, strict=True)
     out = calendars.attach_rest(panel, rest)
     return out.select(*PANEL_KEY, *calendars.REST_COLUMNS, "calendar_complete")
 
@@ -176,8 +176,8 @@ def start_rate_by_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     with both rest measures.
     """
     panel = stages.fixture_panel(spark, data_dir)
-    rp = stages.rest_panel(spark, data_dir, panel)
-    pm = stages.player_map(spark, data_dir, panel, strict=False)
+    rp = stages.rest_panel(spark, data_dir)
+    pm = stages.player_map(spark, data_dir, strict=False)
     rp = identity.attach_identity(rp, pm)
     w = Window.partitionBy("season", "player_uid").orderBy(*grain.player_order())
     s60 = F.col("minutes") >= features.START_MINUTES
@@ -187,7 +187,7 @@ def start_rate_by_rest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = stages.fixture_panel(spark, data_dir)
-    return features.lineup_changes(panel, stages.club_rest(spark, data_dir, panel, strict=False))
+    return features.lineup_changes(panel, stages.club_rest(spark, data_dir, strict=False))
 
 
 # ---- identity ----
@@ -219,8 +219,8 @@ def identity_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = stages.fixture_panel(spark, data_dir)
-    roster = stages.season_roster(spark, data_dir, panel)
-    pm = stages.player_map(spark, data_dir, panel, strict=False)
+    roster = stages.season_roster(spark, data_dir)
+    pm = stages.player_map(spark, data_dir, strict=False)
     return identity.identity_summary(roster, pm, identity.name_collision_triage(roster))
 
 
@@ -243,7 +243,7 @@ def panel_with_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     keeps the left join from changing the row count.
     """
     panel = stages.fixture_panel(spark, data_dir)
-    pm = stages.player_map(spark, data_dir, panel, require_uid=True)
+    pm = stages.player_map(spark, data_dir, require_uid=True)
     out = identity.attach_identity(panel, pm)
     return out.select(*PANEL_KEY, "player_uid", "name_clean")
 
@@ -327,9 +327,9 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the identified panel with rest attached, its timing class and its
     correlation with points."""
     panel = stages.fixture_panel(spark, data_dir)
-    rest = stages.club_rest(spark, data_dir, panel, strict=False)
+    rest = stages.club_rest(spark, data_dir, strict=False)
     wide = identity.attach_identity(
-        calendars.attach_rest(panel, rest), stages.player_map(spark, data_dir, panel, strict=False)
+        calendars.attach_rest(panel, rest), stages.player_map(spark, data_dir, strict=False)
     )
     return leakage.leakage_audit(wide)
 
@@ -363,3 +363,92 @@ def availability_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.feed_anomalies(snapshots.snapshot_health(stages.snapshot_log(spark, data_dir)))
+
+
+# ---- jobs that write files ----
+
+def _work_dir(spark: SparkSession, out_dir: str | None, prefix: str) -> str:
+    from matchday.runtime import new_work_dir
+    return out_dir.rstrip("/") if out_dir else new_work_dir(spark, prefix)
+
+
+def audit_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The audit tables an analyst reviews by hand, by file name."""
+    panel = stages.fixture_panel(spark, data_dir)
+    roster = stages.season_roster(spark, data_dir)
+    return {
+        "name_collision_triage": identity.name_collision_triage(roster),
+        "fuzzy_name_pairs": identity.fuzzy_name_pairs(stages.player_map(spark, data_dir)),
+        "duplicate_player_fixtures": grain.duplicate_keys(stages.typed_panel(spark, data_dir)),
+        "double_gameweeks": grain.double_gameweeks(panel),
+        "column_coverage": profiling.column_coverage(stages.raw_archive(spark, data_dir)),
+    }
+
+
+def audit_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each audit table as a headed CSV folder (nulls as ``NA``) and read it back.
+
+    The rows written are counted while writing (an observation on the write
+    job, so the table is not computed twice) and must equal the rows read
+    back from the files; the job fails otherwise.
+    """
+    from pyspark.sql import Observation
+
+    from matchday.plans.checks import DataLawError
+    from matchday.sources.export import read_csv, write_csv
+
+    root = _work_dir(spark, out_dir, "audit")
+    counts = []
+    for name, df in audit_tables(spark, data_dir).items():
+        obs = Observation(name)
+        write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{root}/{name}")
+        written = obs.get["rows"]
+        back = read_csv(spark, f"{root}/{name}").count()
+        if back != written:
+            raise DataLawError(f"{name}: wrote {written} rows, read back {back}")
+        counts.append((name, back))
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+SNAPSHOT_FILE_SCHEMA = (
+    "snapshot_time timestamp, element bigint, status string, chance_of_playing_next_round int, "
+    "news string, hours_to_deadline double"
+)
+
+
+def snapshot_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           gzip_from: str = "2025-11-01", verify: bool = True) -> DataFrame:
+    """Write every capture of the snapshot log as its own CSV file and read the folder back.
+
+    Captures taken before ``gzip_from`` are written plain and later ones gzip,
+    as when a logger switches format; each append skips captures already on
+    disk.  With ``verify`` the rows read back must carry the same content
+    fingerprint as the log.
+    """
+    from matchday.plans.checks import DataLawError, table_fingerprint
+    from matchday.sources.snapshot_files import SNAPSHOT_FILE_COLUMNS, append_captures, read_captures
+
+    folder = f"{_work_dir(spark, out_dir, 'captures')}/captures"
+    log = stages.snapshot_log(spark, data_dir).select(*SNAPSHOT_FILE_COLUMNS)
+    cut = F.to_timestamp(F.lit(gzip_from))
+    append_captures(log.filter(F.col("snapshot_time") < cut), folder, gzip=False)
+    append_captures(log.filter(F.col("snapshot_time") >= cut), folder, gzip=True)
+    back = read_captures(spark, folder, SNAPSHOT_FILE_SCHEMA).select(*SNAPSHOT_FILE_COLUMNS)
+    if verify:
+        a, b = table_fingerprint(log).first(), table_fingerprint(back).first()
+        if tuple(a) != tuple(b):
+            raise DataLawError(f"captures read back differ from the log: {tuple(b)} vs {tuple(a)}")
+    return back
+
+
+def stage_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  stop_after: str = "club_rest_build") -> DataFrame:
+    """Stop the staged archive job after a stage, restart it, and report rows per stage."""
+    from matchday.plans import archive_job
+    return archive_job.stage_restart(spark, data_dir, _work_dir(spark, out_dir, "restart"), stop_after)
+
+
+def season_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the staged archive job if a season or lookup changed since the run in ``out_dir``."""
+    from matchday.plans import archive_job
+    return archive_job.season_refresh(spark, data_dir, _work_dir(spark, out_dir, "refresh"))

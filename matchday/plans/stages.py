@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchday.operators import calendars, cleaning, features, grain, identity, snapshots
+from matchday.runtime import shared_root
 from matchday.sources import archive as src
+from matchday.sources import export
 
 # Input tables of a data folder.
 ARCHIVE = src.ARCHIVE
@@ -27,25 +29,85 @@ UID_OVERRIDES = src.UID_OVERRIDES
 SNAPSHOT_PAYLOADS = src.SNAPSHOT_PAYLOADS
 
 
+INPUT_TABLES = (ARCHIVE, CUP_MATCHES, CLUB_MAP, NAME_ALIASES, UID_OVERRIDES, SNAPSHOT_PAYLOADS)
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -> str:
+    """Short hash of the input files' paths, sizes and modification times.
+
+    Read from the file system listing only, so it costs no scan; any change
+    to an input file gives new stage tables.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha1(data_dir.rstrip("/").encode())
+    for name in tables:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        files = fs.listFiles(path, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()[:16]
+
+
+def stage_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder of this input's stage tables under the session's shared folder."""
+    return f"{shared_root(spark)}/matchday/stages/{input_fingerprint(spark, data_dir)}"
+
+
+def materialize(spark: SparkSession, data_dir: str, name: str, build, partition_by=("season",),
+                store: bool = True) -> DataFrame:
+    """Stage ``name`` read from its written table, written first if it is not complete.
+
+    Stages are written once per input fingerprint and then reread by every
+    report, which cuts lineage (a lost executor recomputes from the stage
+    table, not from the raw archive) and keeps each report from rebuilding
+    the panel.  The original column order and types are restored on read.
+    With ``store`` false (a stage built from a caller's own panel) the
+    DataFrame is returned as built.
+    """
+    df = build()
+    if not store:
+        return df
+    path = f"{stage_dir(spark, data_dir)}/{name}"
+    if not export.is_complete(spark, path):
+        export.write_stage(df, path, partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as delivered: every column text."""
     return src.read_archive(spark, data_dir)
 
 
+def build_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed archive with the hidden raw-row hash, from the raw files."""
+    return cleaning.archive_ingest(cleaning.with_row_hash(raw_archive(spark, data_dir)))
+
+
 def typed_panel(spark: SparkSession, data_dir: str, row_hash: bool = False) -> DataFrame:
-    """Labels repaired, non-player rows dropped, every column cast.
+    """Labels repaired, non-player rows dropped, every column cast (written stage).
 
-    With ``row_hash`` a hidden hash of the raw row is kept for tie-breaking.
+    With ``row_hash`` the hidden hash of the raw row is kept for tie-breaking.
     """
-    raw = raw_archive(spark, data_dir)
-    if row_hash:
-        raw = cleaning.with_row_hash(raw)
-    return cleaning.archive_ingest(raw)
+    typed = materialize(spark, data_dir, "archive_ingest", lambda: build_typed(spark, data_dir))
+    return typed if row_hash else typed.drop(cleaning.ROW_HASH)
 
 
 def fixture_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (season, element, fixture) with per-player sequence features."""
-    return grain.fixture_panel(typed_panel(spark, data_dir, row_hash=True), tie=cleaning.ROW_HASH)
+    """One row per (season, element, fixture) with per-player sequence features (written stage)."""
+    return materialize(
+        spark, data_dir, "fixture_panel_build",
+        lambda: grain.fixture_panel(typed_panel(spark, data_dir, row_hash=True), tie=cleaning.ROW_HASH),
+    )
 
 
 def cup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +119,22 @@ def club_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def club_calendar(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
-    """League and cup dates of every league club in the calendar-complete seasons."""
-    panel = fixture_panel(spark, data_dir) if panel is None else panel
-    return calendars.build_calendar(panel, cup_matches(spark, data_dir), club_map(spark, data_dir))
+    """League and cup dates of every league club in the calendar-complete seasons (written stage)."""
+    own = panel is None
+    panel = fixture_panel(spark, data_dir) if own else panel
+    return materialize(
+        spark, data_dir, "club_calendar_build",
+        lambda: calendars.build_calendar(panel, cup_matches(spark, data_dir), club_map(spark, data_dir)),
+        store=own,
+    )
 
 
 def club_rest_unchecked(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
-    """Both rest measures per league club-date, before the laws are checked."""
-    return calendars.club_rest(club_calendar(spark, data_dir, panel))
+    """Both rest measures per league club-date, before the laws are checked (written stage)."""
+    return materialize(
+        spark, data_dir, "club_rest_build", lambda: calendars.club_rest(club_calendar(spark, data_dir, panel)),
+        store=panel is None,
+    )
 
 
 def club_rest(spark: SparkSession, data_dir: str, panel: DataFrame | None = None,
@@ -84,14 +154,16 @@ def club_rest(spark: SparkSession, data_dir: str, panel: DataFrame | None = None
 def rest_panel(spark: SparkSession, data_dir: str, panel: DataFrame | None = None,
                seasons=calendars.CALENDAR_SEASONS) -> DataFrame:
     """Panel rows of the calendar-complete seasons with both rest measures attached."""
-    panel = fixture_panel(spark, data_dir) if panel is None else panel
     rest = club_rest(spark, data_dir, panel, strict=False)
+    panel = fixture_panel(spark, data_dir) if panel is None else panel
     return calendars.attach_rest(panel.filter(F.col("season").isin(*seasons)), rest)
 
 
 def season_roster(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
-    panel = fixture_panel(spark, data_dir) if panel is None else panel
-    return identity.season_roster(panel)
+    """One row per (season, element) with name keys, clubs and span (written stage)."""
+    own = panel is None
+    panel = fixture_panel(spark, data_dir) if own else panel
+    return materialize(spark, data_dir, "season_roster", lambda: identity.season_roster(panel), store=own)
 
 
 def overrides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +177,11 @@ def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_map_unchecked(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Roster with ``player_uid`` before the identity laws are checked."""
     roster = season_roster(spark, data_dir, panel)
-    full = identity.player_identity(roster, overrides(spark, data_dir), aliases(spark, data_dir))
-    return full
+    return materialize(
+        spark, data_dir, "player_identity_build",
+        lambda: identity.player_identity(roster, overrides(spark, data_dir), aliases(spark, data_dir)),
+        store=panel is None,
+    )
 
 
 def player_map(spark: SparkSession, data_dir: str, panel: DataFrame | None = None,
@@ -130,10 +205,12 @@ def player_map(spark: SparkSession, data_dir: str, panel: DataFrame | None = Non
 
 
 def identified_panel(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
-    """Fixture panel with ``player_uid`` and ``name_clean``; same rows as the panel."""
-    panel = fixture_panel(spark, data_dir) if panel is None else panel
-    pm = player_map(spark, data_dir, panel, strict=False)
-    return identity.attach_identity(panel, pm)
+    """Fixture panel with ``player_uid`` and ``name_clean``; same rows as the panel (written stage)."""
+    own = panel is None
+    panel = fixture_panel(spark, data_dir) if own else panel
+    pm = player_map(spark, data_dir, None if own else panel, strict=False)
+    return materialize(spark, data_dir, "panel_with_identity", lambda: identity.attach_identity(panel, pm),
+                       store=own)
 
 
 def reliability_flags(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
@@ -149,10 +226,11 @@ def modelling_table(spark: SparkSession, data_dir: str, panel: DataFrame | None
     and reliability flags come from small tables joined by key, identity from
     the player map, lags from one window per (season, player_uid).
     """
-    panel = fixture_panel(spark, data_dir) if panel is None else panel
     rest = club_rest(spark, data_dir, panel, strict=False)
+    pm = player_map(spark, data_dir, panel, strict=False)
+    panel = fixture_panel(spark, data_dir) if panel is None else panel
     with_rest = calendars.attach_rest(panel, rest)
-    with_id = identity.attach_identity(with_rest, player_map(spark, data_dir, panel, strict=False))
+    with_id = identity.attach_identity(with_rest, pm)
     lagged = features.lag_features(with_id)
     targets = features.appearance_targets(lagged, reliability_flags(spark, data_dir, panel))
     return features.modelling_base(targets)
@@ -165,5 +243,8 @@ def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (capture, player), each landed file counted once."""
-    return snapshots.flatten_snapshots(payloads(spark, data_dir))
+    """One row per (capture, player), each landed file counted once (written, by capture date)."""
+    return materialize(
+        spark, data_dir, "snapshot_flatten", lambda: snapshots.flatten_snapshots(payloads(spark, data_dir)),
+        partition_by=("snapshot_date",),
+    )
