@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions.seasons import season_label, utc_date
+from matchday.functions.stats import round_half_even
 from matchday.operators.joins import lookup_side
 
 ELEMENT_FIELDS = (
@@ -81,7 +82,7 @@ def flatten_snapshots(payloads: DataFrame, dedupe: bool = True, keep=()) -> Data
         "snapshot_time",
         utc_date("snapshot_time").alias("snapshot_date"),
         "current_gw", "next_gw", "next_deadline",
-        F.bround(hours, 2).alias("hours_to_deadline"),
+        round_half_even(hours, 2).alias("hours_to_deadline"),
         *keep,
     )
     # An identical copy of a landing gives identical rows; keep one.

@@ -58,9 +58,28 @@ def input_fingerprint(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -
     return h.hexdigest()[:16]
 
 
+def code_fingerprint() -> str:
+    """Short hash of this package's source, so new code never reuses old stage tables."""
+    import hashlib
+    import pathlib
+
+    global _CODE_FP
+    if _CODE_FP is None:
+        h = hashlib.sha1()
+        root = pathlib.Path(__file__).resolve().parent.parent
+        for f in sorted(root.rglob("*.py")):
+            h.update(f.relative_to(root).as_posix().encode())
+            h.update(f.read_bytes())
+        _CODE_FP = h.hexdigest()[:8]
+    return _CODE_FP
+
+
+_CODE_FP = None
+
+
 def stage_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder of this input's stage tables under the session's shared folder."""
-    return f"{shared_root(spark)}/matchday/stages/{input_fingerprint(spark, data_dir)}"
+    return f"{shared_root(spark)}/matchday/stages/{input_fingerprint(spark, data_dir)}-{code_fingerprint()}"
 
 
 def materialize(spark: SparkSession, data_dir: str, name: str, build, partition_by=("season",),
