@@ -9,7 +9,8 @@ This drives every step:
 
 1.  Equal sets fall together by a 128-bit key; one document stands for each.
 2.  Of each set's lowest-hashed shingles, enough must occur elsewhere.  This
-    drops texts that resemble nothing, usually most of them.
+    drops texts that resemble nothing, usually most of them.  Repeated among
+    the rest, it drops texts whose shingles only met dropped ones.
 3.  The rest keep only their ``n - T + 1`` shortest inverted lists.  Sharing
     one of those joins texts into a search block.
 4.  Each block is searched with DivideSkip: the short lists are merged by
@@ -39,6 +40,7 @@ from matchday.llm.tables import Workspace, slices, text_bytes
 
 SLICE_BYTES = 1 << 20
 BLOCK_DOCS = 4096
+FILTER_TURNS = 3
 
 
 def least_shared(n, percent: int):
@@ -151,6 +153,17 @@ def _search(percent: int) -> Callable:
     return run
 
 
+def _with_company(sketches: DataFrame, percent: int) -> DataFrame:
+    """Ids of the texts of which enough low shingles also occur in another of the given texts."""
+    lone = (sketches.select("doc_id", F.explode("low").alias("token"))
+            .groupBy("token").agg(F.count("*").alias("df"), F.min("doc_id").alias("doc_id"))
+            .filter("df = 1").groupBy("doc_id").agg(F.count("*").alias("lone")))
+    partner = f"ceil(n * {percent} / 100)"
+    shared_at_least = F.expr(f"{partner} - ceil({partner} * {percent} / 100) + 1")
+    return (sketches.select("doc_id", "n", F.size("low").alias("kept")).join(lone, "doc_id", "left")
+            .filter(F.col("kept") - F.coalesce("lone", F.lit(0)) >= shared_at_least).select("doc_id"))
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80,
                           block_docs: int = BLOCK_DOCS) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text, ...)``.
@@ -167,14 +180,9 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5,
 
     # Only equality reaches the threshold in sets smaller than this.
     smallest = -(-100 // (100 - percent)) - 1
-    heads = classes.filter(F.col("n") >= smallest).select(F.col("head").alias("doc_id"))
-    low = sketches.join(heads, "doc_id").select("doc_id", F.explode("low").alias("token"))
-    lone = (low.groupBy("token").agg(F.count("*").alias("df"), F.min("doc_id").alias("doc_id"))
-            .filter("df = 1").groupBy("doc_id").agg(F.count("*").alias("lone")))
-    partner = f"ceil(n * {percent} / 100)"
-    shared_at_least = F.expr(f"{partner} - ceil({partner} * {percent} / 100) + 1")
-    alike = (sketches.select("doc_id", "n", F.size("low").alias("kept")).join(heads, "doc_id").join(lone, "doc_id", "left")
-             .filter(F.col("kept") - F.coalesce("lone", F.lit(0)) >= shared_at_least).select("doc_id"))
+    alike = classes.filter(F.col("n") >= smallest).select(F.col("head").alias("doc_id"))
+    for turn in range(FILTER_TURNS):
+        alike = space.store(_with_company(sketches.join(alike, "doc_id"), percent), f"alike-{turn}")
     sets = space.store(texts.join(alike, "doc_id").mapInArrow(_full_sets(words), "doc_id long, n long, tokens array<long>"),
                        "sets")
 

@@ -11,10 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import decontamination, ngram_join, packing, quality_classifier, secret_scan
+from matchday.llm import (
+    decontamination, line_cleaning, ngram_join, packing, quality_classifier, secret_scan, sharding, token_counts,
+    toxicity,
+)
 from matchday.llm.tables import Workspace
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -71,3 +75,34 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
     return found.select(F.col("version").alias("doc_id"), *counts, F.sha2(listed(F.col("spans")), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def line_cleaning_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether it survives line cleaning."""
+    found = line_cleaning.clean_documents(_read(spark, sf_dir, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return (found.withColumn("base_failed", failed).withColumn("kept", ~failed & ~F.col("rejected"))
+            .withColumn("clean_chars", F.char_length("clean_text").cast("long")).drop("clean_text", "rejected"))
+
+
+def shard_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in 24 shards of near equal bytes, equal texts side by side."""
+    docs = _read(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    size = F.octet_length("text").cast("long") + 8
+    dealt = sharding.shard_records(spark, docs, "doc_id", F.xxhash64("text"), size, 24)
+    return dealt.select("doc_id", size.alias("size"), F.crc32("text").alias("text_crc32"), F.lit("bytes").alias("law"),
+                        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_section_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of every line of every document, from one encoding of the whole text."""
+    return token_counts.section_tokens(_read(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS))
+
+
+def toxicity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from three quarters of the labels."""
+    docs, labels = _read(spark, sf_dir, "documents"), _read(spark, sf_dir, "labels")
+    known = labels.filter(~_held_out(4, 2)).select("doc_id", F.col("toxic").alias("label"))
+    scores = toxicity.toxicity_scores(docs, toxicity.train_on_labels(docs, known))
+    return (scores.select("doc_id", _held_out(4, 2).alias("held_out"), "score")
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
