@@ -28,7 +28,7 @@ from matchday.llm.tables import slices
 
 Q = 8
 SHORTEST = 40
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BLOCK_CHARS = 4_000_000
 FILTER_BITS = 22
 SCHEMA = "doc_id long, item_id long, start int, end int, edits int"

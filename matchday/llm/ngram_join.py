@@ -38,7 +38,7 @@ from matchday.llm.components import connected_components
 from matchday.llm.shingles import ShingleHasher, set_key
 from matchday.llm.tables import Workspace, slices, text_bytes
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BLOCK_DOCS = 4096
 FILTER_TURNS = 3
 

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from matchday.llm.tables import Workspace, slices
 
-SLICE_BYTES = 4 << 20
-CACHED_WORDS = 300_000
+SLICE_BYTES = 1 << 20
+CACHED_WORDS = 150_000
 RANKED_TOGETHER = 50_000
 PLACED_SINGLY = 200_000
 

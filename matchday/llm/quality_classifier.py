@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from matchday.llm.shingles import ShingleHasher
 from matchday.llm.tables import slices, text_bytes
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 TRAINING_ROWS = 20_000
 STATISTICS = ("words", "word_bytes", "distinct_share", "repeat_share", "symbol_share", "upper_share", "digit_share",
               "stop_share", "comma_share", "shout_share", "bar_share", "line_words")

@@ -28,7 +28,7 @@ WINDOW, STRIDE = 64, 32
 STATE, EMBED = 8, 8
 TRAINING_DOCS, STEPS, BATCH, LEAST_DOCS = 6000, 400, 128, 8
 DECAY, LEFT_OUT = 2.0, 0.4
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
