@@ -49,7 +49,7 @@ class WordTable:
     def of(texts: list[str | None], hasher: ShingleHasher) -> WordTable:
         encoded = [(t or "").encode() for t in texts]
         raw = np.frombuffer(b"\n" + b"\n".join(encoded) + b"\n\n\n\n", np.uint8)
-        bounds = np.concatenate([[1], 1 + np.cumsum([len(e) + 1 for e in encoded])])
+        bounds = np.concatenate([[1], 1 + np.cumsum([len(e) + 1 for e in encoded], dtype=np.int64)])
         hashes, first = hasher.words(raw, bounds)
         solid = ~hasher.blank[raw]
         starts = np.flatnonzero(solid[1:] & ~solid[:-1]) + 1
