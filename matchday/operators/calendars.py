@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from matchday.functions.buckets import REST_BUCKETS, rest_bucket
 from matchday.functions.seasons import season_from_end_year, utc_date
-from matchday.operators.joins import lookup_side
 
 PRIMARY = "PL"
 # Seasons whose cup coverage is complete enough for a full calendar.
@@ -83,7 +82,7 @@ def canonicalize(df: DataFrame, col: str, lookup: DataFrame, src: str = "fbref",
                  out: str = "team") -> DataFrame:
     """Map a spelling through ``lookup`` (``src`` -> ``dst``); unmapped values are kept."""
     lk = lookup.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")).distinct()
-    joined = df.join(lookup_side(lk), F.col(col) == F.col("_src"), "left")
+    joined = df.join(lk, F.col(col) == F.col("_src"), "left")
     return joined.withColumn(out, F.coalesce("_dst", F.col(col))).drop("_src", "_dst")
 
 

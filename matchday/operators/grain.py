@@ -42,8 +42,11 @@ def dedup_latest(df: DataFrame, keys=PANEL_KEY, ts: str = "kickoff_time", tie: s
 
 
 def player_order(ts: str = "kickoff_time", tie: str = "fixture"):
-    """Chronological order of a player's rows: kickoff, then fixture; nulls last."""
-    return [F.col(ts).asc_nulls_last(), F.col(tie).asc_nulls_last()]
+    """Chronological order of a player's rows: kickoff, then fixture, then element; nulls last.
+
+    One id can cover two elements in seasons without position and club.
+    """
+    return [F.col(ts).asc_nulls_last(), F.col(tie).asc_nulls_last(), F.col("element").asc_nulls_last()]
 
 
 def sequence_features(df: DataFrame, keys=PLAYER, ts: str = "kickoff_time",
@@ -124,7 +127,7 @@ def double_gameweeks(panel: DataFrame) -> DataFrame:
     so a large squad does not inflate the work of one group.
     """
     club_fx = (
-        panel.filter(F.col("team").isNotNull())
+        panel.filter(F.col("team").isNotNull() & F.col("fixture").isNotNull())
         .select("season", "gw", "team", "fixture").distinct()
         .groupBy("season", "gw", "team").agg(F.count(F.lit(1)).alias("fx"))
         .filter("fx >= 2")
@@ -133,10 +136,12 @@ def double_gameweeks(panel: DataFrame) -> DataFrame:
     )
     players = (
         panel.groupBy("season", "gw", "element").agg(F.count(F.lit(1)).alias("n")).filter("n >= 2")
-        .groupBy("season", "gw").agg(F.count(F.lit(1)).alias("players_affected"))
+        .groupBy(F.col("season").alias("_season"), F.col("gw").alias("_gw")).agg(F.count(F.lit(1)).alias("players_affected"))
     )
+    # Rows without a gameweek form a gameweek of their own.
+    same = (F.col("season") == F.col("_season")) & F.col("gw").eqNullSafe(F.col("_gw"))
     return (
-        club_fx.join(players, ["season", "gw"], "left")
+        club_fx.join(players, same, "left")
         .select("season", "gw", "clubs_doubled", "fixtures_in_gw",
                 F.coalesce("players_affected", F.lit(0)).alias("players_affected"))
     )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from matchday.functions.names import clean_name, key_of_clean, slug
 from matchday.operators.grain import player_order
-from matchday.operators.joins import lookup_side
 
 SEP = "__"
 
@@ -140,9 +139,9 @@ def resolve_aliases(roster: DataFrame, overrides: DataFrame, aliases: DataFrame)
     ).distinct()
     al = aliases.select(F.col("variant").alias("_v"), F.col("canonical").alias("_c")).distinct()
     with_ov = roster.join(
-        lookup_side(ov), (roster["season"] == F.col("_os")) & (roster["element"] == F.col("_oe")), "left"
+        ov, (roster["season"] == F.col("_os")) & (roster["element"] == F.col("_oe")), "left"
     ).withColumn("_uid", F.coalesce("_ouid", "disambiguated"))
-    with_al = with_ov.join(lookup_side(al), F.col("_uid") == F.col("_v"), "left")
+    with_al = with_ov.join(al, F.col("_uid") == F.col("_v"), "left")
     return with_al.withColumn("player_uid", F.coalesce("_c", "_uid")).drop("_os", "_oe", "_ouid", "_uid", "_v", "_c")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from matchday.functions.seasons import season_label, utc_date
 from matchday.functions.stats import round_half_even
-from matchday.operators.joins import lookup_side
 
 ELEMENT_FIELDS = (
     "id", "web_name", "first_name", "second_name", "team", "element_type", "status",
@@ -52,7 +51,7 @@ def first_landings(payloads: DataFrame) -> DataFrame:
     over rows); identical copies collapse after flattening.
     """
     firsts = payloads.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    return payloads.join(lookup_side(firsts), ["file_name", "landed_at"], "left_semi")
+    return payloads.join(firsts, ["file_name", "landed_at"], "left_semi")
 
 
 def flatten_snapshots(payloads: DataFrame, dedupe: bool = True, keep=()) -> DataFrame:
@@ -101,10 +100,15 @@ def snapshot_health(log: DataFrame) -> DataFrame:
 
 def landed_captures(payloads: DataFrame) -> DataFrame:
     """Per landed capture: context, players, whether it is a repeat, whether it landed late."""
-    per = capture_context(payloads).groupBy("file_name", "landed_at").agg(
+    # Copies of a landing count once; parts of a capture that is spread over rows add up.
+    parts = capture_context(payloads).select(
+        "file_name", "landed_at", "snapshot_time", "current_gw", "next_gw", "next_deadline",
+        F.size("elements").alias("players"), F.xxhash64("elements").alias("_content"),
+    ).distinct()
+    per = parts.groupBy("file_name", "landed_at").agg(
         F.min("snapshot_time").alias("snapshot_time"),
         F.min_by(F.struct("current_gw", "next_gw", "next_deadline"), "snapshot_time").alias("_c"),
-        F.sum(F.size("elements")).cast("int").alias("players"),
+        F.sum("players").cast("int").alias("players"),
     )
     w = Window.partitionBy("file_name").orderBy("landed_at")
     return per.select(

@@ -1,19 +1,22 @@
 """Reports of the archive job: one function per published table.
 
 Each takes a session and the folder holding the input tables and returns a
-lazy DataFrame with the report's columns, in order.  They are thin
+DataFrame with the report's columns, in order.  Missing stages are written first.  They are thin
 compositions of ``matchday.stages`` and the operators; all the work runs on
 Spark.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchday.operators import calendars, cleaning, features, grain, identity, leakage, profiling, snapshots
 from matchday.plans import stages
 from matchday.plans.checks import fail_on_rows
+from matchday.runtime import shared_root
 
 PANEL_KEY = ["season", "element", "fixture"]
 
@@ -449,6 +452,10 @@ def stage_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def season_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the staged archive job if a season or lookup changed since the run in ``out_dir``."""
+    """Rebuild the staged archive job if a season or lookup changed since the last run.
+
+    Runs of one data folder share a lasting folder unless ``out_dir`` names another.
+    """
     from matchday.plans import archive_job
-    return archive_job.season_refresh(spark, data_dir, _work_dir(spark, out_dir, "refresh"))
+    lasting = f"{shared_root(spark)}/matchday/refresh/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    return archive_job.season_refresh(spark, data_dir, out_dir or lasting)

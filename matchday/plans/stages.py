@@ -12,8 +12,11 @@ is built from the feed captures on its own.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchday.operators import calendars, cleaning, features, grain, identity, snapshots
 from matchday.runtime import shared_root
@@ -32,11 +35,24 @@ SNAPSHOT_PAYLOADS = src.SNAPSHOT_PAYLOADS
 INPUT_TABLES = (ARCHIVE, CUP_MATCHES, CLUB_MAP, NAME_ALIASES, UID_OVERRIDES, SNAPSHOT_PAYLOADS)
 
 
+# What each stored stage is built from; a change elsewhere leaves the stage in place.
+STAGE_INPUTS = {
+    "archive_ingest": (ARCHIVE,),
+    "fixture_panel_build": (ARCHIVE,),
+    "season_roster": (ARCHIVE,),
+    "club_calendar_build": (ARCHIVE, CUP_MATCHES, CLUB_MAP),
+    "club_rest_build": (ARCHIVE, CUP_MATCHES, CLUB_MAP),
+    "player_identity_build": (ARCHIVE, NAME_ALIASES, UID_OVERRIDES),
+    "panel_with_identity": (ARCHIVE, NAME_ALIASES, UID_OVERRIDES),
+    "snapshot_flatten": (SNAPSHOT_PAYLOADS,),
+}
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -> str:
-    """Short hash of the input files' paths, sizes and modification times.
+    """Short hash of each input table's size, number of files and modification time.
 
-    Read from the file system listing only, so it costs no scan; any change
-    to an input file gives new stage tables.
+    Two calls to the file system per table, however many files it has.  Added,
+    removed or replaced files change it.
     """
     import hashlib
 
@@ -46,15 +62,9 @@ def input_fingerprint(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -
     for name in tables:
         path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            continue
-        files = fs.listFiles(path, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
+        if fs.exists(path):
+            held, changed = fs.getContentSummary(path), fs.getFileStatus(path).getModificationTime()
+            h.update(f"{name}|{held.getLength()}|{held.getFileCount()}|{changed}".encode())
     return h.hexdigest()[:16]
 
 
@@ -77,29 +87,32 @@ def code_fingerprint() -> str:
 _CODE_FP = None
 
 
-def stage_dir(spark: SparkSession, data_dir: str) -> str:
-    """Folder of this input's stage tables under the session's shared folder."""
-    return f"{shared_root(spark)}/matchday/stages/{input_fingerprint(spark, data_dir)}-{code_fingerprint()}"
+def stage_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of stage ``name`` for the present state of its inputs, under the session's shared folder."""
+    inputs = input_fingerprint(spark, data_dir, STAGE_INPUTS[name])
+    return f"{shared_root(spark)}/matchday/stages/{inputs}-{code_fingerprint()}/{name}"
 
 
 def materialize(spark: SparkSession, data_dir: str, name: str, build, partition_by=("season",),
                 store: bool = True) -> DataFrame:
     """Stage ``name`` read from its written table, written first if it is not complete.
 
-    Stages are written once per input fingerprint and then reread by every
-    report, which cuts lineage (a lost executor recomputes from the stage
-    table, not from the raw archive) and keeps each report from rebuilding
-    the panel.  The original column order and types are restored on read.
-    With ``store`` false (a stage built from a caller's own panel) the
-    DataFrame is returned as built.
+    Stages are written once per state of their own inputs and then reread by
+    every report, which cuts lineage (a lost executor recomputes from the
+    stage table, not from the raw archive).  ``build`` is called only for a
+    missing stage; the stored schema restores column order and types.  With
+    ``store`` false (a stage built from a caller's own panel) the DataFrame
+    is returned as built.
     """
-    df = build()
     if not store:
-        return df
-    path = f"{stage_dir(spark, data_dir)}/{name}"
+        return build()
+    path = stage_dir(spark, data_dir, name)
     if not export.is_complete(spark, path):
+        df = build()
+        spark.range(1).select(F.lit(df.schema.json()).alias("value")).write.mode("overwrite").text(f"{path}.schema")
         export.write_stage(df, path, partition_by)
-    return spark.read.schema(df.schema).parquet(path).select(*[F.col(f"`{c}`") for c in df.columns])
+    schema = StructType.fromJson(json.loads(spark.read.text(f"{path}.schema").first()[0]))
+    return spark.read.schema(schema).parquet(path).select(*[F.col(f"`{c}`") for c in schema.names])
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Stage tables and stream checkpoints live under a shared folder that every
 executor can reach: the session's ``spark.checkpoint.dir`` (or the checkpoint
-folder set on the SparkContext), else the SQL warehouse folder.  Nothing is
-ever written to a machine-local temporary folder.
+folder set on the SparkContext).  Only a session that runs on one machine may
+do without it and use its SQL warehouse folder.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

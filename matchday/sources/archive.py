@@ -6,15 +6,11 @@ column is read as a string and cast once later (``operators.cleaning``).
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 # Names of the input tables in a data folder.
 ARCHIVE = "gw_archive"
 CUP_MATCHES = "cup_matches"
@@ -56,16 +52,7 @@ def read_season_csvs(spark: SparkSession, paths_by_season: dict[str, str]) -> Da
     """Read one CSV (or folder of CSVs) per season and stack them by name.
 
     Each season is scanned on its own so that files with different header
-    layouts are never aligned by position.  An unreadable season is skipped
-    with a warning.
+    layouts are never aligned by position.  An unreadable season fails the
+    read, since a missing one would change every player's id across seasons.
     """
-    frames = []
-    for season, path in sorted(paths_by_season.items()):
-        try:
-            df = scan_csv_raw(spark, path, season)
-            df.schema  # resolve the header now so a bad path fails here
-        except AnalysisException as exc:
-            log.warning("skipping season %s: %s", season, exc)
-            continue
-        frames.append(df)
-    return union_drifting(frames)
+    return union_drifting([scan_csv_raw(spark, path, season) for season, path in sorted(paths_by_season.items())])
