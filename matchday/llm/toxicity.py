@@ -74,14 +74,40 @@ class WordTable:
         return np.where(inside, self.order[np.where(inside, at, 0)] if len(self.order) else -1, -1), text
 
 
-def _frequent(values: np.ndarray, text: np.ndarray, least: int) -> np.ndarray:
-    """Sorted distinct values that occur in at least ``least`` texts."""
+def _text_counts(values: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values, and in how many texts each occurs."""
     order = np.lexsort((text, values))
     values, text = values[order], text[order]
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (text[1:] != text[:-1])
-    found, docs = np.unique(values[new], return_counts=True)
-    return found[docs >= least]
+    return np.unique(values[new], return_counts=True)
+
+
+def _frequent(counts: list[tuple[np.ndarray, np.ndarray]], least: int) -> np.ndarray:
+    """Values whose counts over all blocks add up to at least ``least``."""
+    found, place = np.unique(np.concatenate([v for v, _ in counts]), return_inverse=True)
+    return found[np.bincount(place, np.concatenate([n for _, n in counts]), minlength=len(found)) >= least]
+
+
+def _training_words(texts: list[str | None], hasher: ShingleHasher, block: int = 100) -> tuple[WordTable, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words, windows and their texts, and the words and runs worth an embedding, read block by block."""
+    parts, words, runs, windows, owners, at = [], [], [], [], [], 0
+    for i in range(0, max(len(texts), 1), block):
+        part = WordTable.of(texts[i : i + block], hasher)
+        own, owner = part.windows()
+        text = np.repeat(np.arange(len(part.first) - 1), np.diff(part.first))
+        word, text = np.divmod(np.unique(part.order * (block + 1) + text), block + 1)
+        times = np.diff(part.gram_ends, prepend=0)[word]
+        run = np.arange(times.sum()) + np.repeat(part.gram_ends[word] - np.cumsum(times), times)
+        words.append(_text_counts(part.words[word], text))
+        runs.append(_text_counts(part.grams[run], np.repeat(text, times)))
+        windows.append(np.where(own >= 0, own + at, -1).astype(np.int32))
+        owners.append(owner + i)
+        parts.append(part)
+        at += len(part.words)
+    ends = np.cumsum(np.concatenate([np.diff(p.gram_ends, prepend=0) for p in parts]))
+    table = WordTable(np.concatenate([p.words for p in parts]), np.concatenate([p.grams for p in parts]), ends, ends[:0], ends[:0])
+    return table, np.concatenate(windows), np.concatenate(owners), _frequent(words, LEAST_DOCS), _frequent(runs, LEAST_DOCS)
 
 
 def _numbered(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -219,14 +245,8 @@ def train(texts: list[str | None], labels: np.ndarray, steps: int = STEPS, seed:
     """Fit the network on texts labelled 0 or 1; without both labels it gives everybody their share."""
     rng = np.random.default_rng(seed)
     hasher = ShingleHasher(1)
-    table = WordTable.of(texts, hasher)
-    windows, owner = table.windows()
-    text = np.repeat(np.arange(len(texts)), np.diff(table.first))
-    pairs = np.unique(np.stack([table.order, text]), axis=1) if len(text) else np.zeros((2, 0), np.int64)
-    times = np.diff(table.gram_ends, prepend=0)[pairs[0]]
-    run = np.arange(times.sum()) + np.repeat(table.gram_ends[pairs[0]] - np.cumsum(times), times)
-    net = Network.new(rng, _frequent(table.words[pairs[0]], pairs[1], LEAST_DOCS),
-                      _frequent(table.grams[run], np.repeat(pairs[1], times), LEAST_DOCS))
+    table, windows, owner, words, runs = _training_words(texts, hasher)
+    net = Network.new(rng, words, runs)
     share = float((labels.sum() + 1) / (len(labels) + 2))
     net.curve = (0.0, float(np.log(share / (1 - share))), share)
     sides = [np.flatnonzero(labels[owner] == y) for y in (0, 1)] if len(owner) else [[], []]
