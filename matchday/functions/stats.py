@@ -27,7 +27,7 @@ def round_half_even(x, digits: int) -> Column:
     """Round a double to ``digits`` decimals, ties to even, on its binary value.
 
     ``rint`` rounds half-even on the scaled double, so ``4.975`` (stored as
-    4.97499...) gives 4.97, as R, Python and DuckDB do; Spark's ``bround``
+    4.97499...) gives 4.97; Spark's ``bround``
     would round the decimal text instead and give 4.98.
     """
     c = F.col(x) if isinstance(x, str) else x
