@@ -71,8 +71,10 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def listed(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    kinds = [r.kind for r in secret_scan.RULES]
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+
+    def counted(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [counted(r.kind) for r in secret_scan.RULES]
     return found.select(F.col("version").alias("doc_id"), *counts, F.sha2(listed(F.col("spans")), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
 
