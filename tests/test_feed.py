@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchday.operators import snapshots
@@ -100,14 +101,13 @@ def test_streams_equal_batch_across_a_restart(spark, tmp_path):
     landing = str(tmp_path / "landing")
     first, rest = p.filter(F.col("landed_at") < t(9, 12)), p.filter(F.col("landed_at") >= t(9, 12))
     sinks = {k: (str(tmp_path / f"{k}-sink"), str(tmp_path / f"{k}-ckpt")) for k in ("log", "pre", "chg")}
-    builds = {"log": feed.snapshot_log_stream, "pre": feed.pre_deadline_stream, "chg": feed.availability_change_stream}
     for part in (first, rest):
         _land(spark, part, landing)
-        for k, build in builds.items():
-            stream = feed.read_landed(spark, landing, p.schema, max_files_per_trigger=1)
-            feed.run_until_caught_up(build(stream), *sinks[k])
+        stream = feed.snapshot_ingest(spark, landing, *sinks["log"], p.schema, max_files_per_trigger=1)
+        feed.run_until_caught_up(feed.pre_deadline_stream(stream), *sinks["pre"])
+        feed.run_until_caught_up(feed.availability_change_stream(stream), *sinks["chg"])
     log = spark.read.parquet(sinks["log"][0])
-    batch = snapshots.flatten_snapshots(p).select(*log.columns)
+    batch = snapshots.flatten_snapshots(p, keep=("landed_at",)).select(*log.columns)
     assert log.exceptAll(batch).count() == 0 and batch.exceptAll(log).count() == 0
     pre = {(r.next_gw, r.element): r.snapshot_time for r in spark.read.parquet(sinks["pre"][0]).collect()}
     # gw1 closed once a gw2 capture arrived; f5 landed after the gw2 deadline and is excluded.
@@ -115,3 +115,30 @@ def test_streams_equal_batch_across_a_restart(spark, tmp_path):
     chg = {(r.snapshot_time, r.element): (r.prev_chance, r.delta) for r in spark.read.parquet(sinks["chg"][0]).collect()}
     assert chg[(t(7, 18), 2)] == (75, -25)
     assert len(chg) == 12
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_streams_follow_landing_order_within_and_across_batches(spark, tmp_path, files_per_batch):
+    teams = [(1, "ABC")]
+    rows = [
+        ("f1", t(3), t(3), events(1), teams, [el(1, "d", 50)]),
+        # One landing in two parts, one of them copied.
+        ("f3", t(5), t(5), events(1), teams, [el(1, "d", 25)]),
+        ("f3", t(5), t(5), events(1), teams, [el(2, "d", 75)]),
+        ("f3", t(5), t(5), events(1), teams, [el(2, "d", 75)]),
+        # Taken before f3 but landed after it.
+        ("f2", t(4), t(6), events(1), teams, [el(1, "i", 0)]),
+        # A second landing with other content.
+        ("f3", t(5), t(7), events(1), teams, [el(1), el(2), el(3)]),
+    ]
+    landing = str(tmp_path / "landing")
+    for row in rows:
+        _land(spark, spark.createDataFrame([row], PAYLOAD), landing)
+    schema = spark.createDataFrame([], PAYLOAD).schema
+    log = feed.snapshot_ingest(spark, landing, str(tmp_path / "log"), str(tmp_path / "log-state"), schema, files_per_batch)
+    feed.run_until_caught_up(feed.availability_change_stream(log), str(tmp_path / "change"), str(tmp_path / "change-state"))
+    got = {name: spark.read.parquet(str(tmp_path / name)).collect() for name in ("log", "change")}
+    assert sorted((r.snapshot_time, r.element, r.chance_of_playing_next_round) for r in got["log"]) == [
+        (t(3), 1, 50), (t(4), 1, 0), (t(5), 1, 25), (t(5), 2, 75)]
+    assert sorted((r.snapshot_time, r.element, r.chance, r.prev_chance, r.delta) for r in got["change"]) == [
+        (t(3), 1, 50, None, None), (t(5), 1, 25, 50, -25), (t(5), 2, 75, None, None)]
