@@ -240,7 +240,8 @@ def fuzzy_name_pairs(player_map: DataFrame, max_dist: int = 4) -> DataFrame:
     """Candidate same-person pairs among one-season uids: same block token, edit distance <= ``max_dist``.
 
     The block (``sn``) is the last ``_`` token of the uid.  Pairs are found
-    without enumerating every pair of a block: each uid is cut into
+    without enumerating every pair of a block: what precedes that shared
+    token, which leaves the distance unchanged, is cut into
     ``max_dist + 1`` segments, and by the pigeonhole principle any string
     within ``max_dist`` edits contains one of them unchanged, shifted by at
     most ``max_dist`` places.  Candidates are generated by an equi-join on
@@ -253,28 +254,29 @@ def fuzzy_name_pairs(player_map: DataFrame, max_dist: int = 4) -> DataFrame:
         .groupBy("player_uid").agg(F.count_distinct("season").alias("_ns"))
         .filter("_ns = 1")
         .select(F.col("player_uid").alias("uid"), F.substring_index("player_uid", "_", -1).alias("sn"))
-        .withColumn("len", F.length("uid"))
+        .withColumn("head", F.expr("left(uid, length(uid) - length(sn))"))
+        .withColumn("len", F.length("head"))
     )
     i = F.col("i")
     # Indexed side: every segment of every uid.
-    idx = uids.select("uid", "sn", "len", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("i"))
+    idx = uids.select("uid", "head", "sn", "len", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("i"))
     start, seg_len = _segments(F.col("len"), i, parts)
     idx = idx.select(
         F.col("uid").alias("r"), "sn", F.col("len").alias("rlen"), "i",
-        F.substring(F.col("uid"), start + 1, seg_len).alias("seg"),
+        F.substring(F.col("head"), start + 1, seg_len).alias("seg"),
     )
     # Probe side: substrings of each uid where a segment of a string of nearby length could sit.
     probe = uids.select(
-        F.col("uid").alias("s"), "sn", F.col("len").alias("slen"),
+        F.col("uid").alias("s"), "head", "sn", F.col("len").alias("slen"),
         F.explode(F.sequence(F.col("len") - max_dist, F.col("len") + max_dist)).alias("rlen"),
     ).filter("rlen >= 0")
     probe = probe.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("i"))
     pstart, plen = _segments(F.col("rlen"), i, parts)
     probe = probe.select(
-        "s", "sn", "slen", "rlen", "i", plen.alias("plen"),
+        "s", "head", "sn", "slen", "rlen", "i", plen.alias("plen"),
         F.explode(F.sequence(pstart - max_dist, pstart + max_dist)).alias("p"),
     ).filter((F.col("p") >= 0) & (F.col("p") <= F.col("slen") - F.col("plen")))
-    probe = probe.select("s", "sn", "rlen", "i", F.substring(F.col("s"), F.col("p") + 1, F.col("plen")).alias("seg"))
+    probe = probe.select("s", "sn", "rlen", "i", F.substring(F.col("head"), F.col("p") + 1, F.col("plen")).alias("seg"))
     cand = idx.join(probe, ["sn", "rlen", "i", "seg"]).filter(F.col("r") != F.col("s"))
     pairs = cand.select(
         "sn", F.least("r", "s").alias("a"), F.greatest("r", "s").alias("b")
