@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and returns the documents that it
 keeps, with all their columns; the last returns the packing plan.  ``run``
 writes every stage to the session's shared folder and rereads it, so a lost
 executor repeats no earlier stage.
+
+Rows that share an id are judged together.  A row without an id cannot be
+judged and stays until it is packed; its secrets are replaced all the same.
 """
 
 from __future__ import annotations
@@ -22,9 +25,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies (five-word shingles, similarity 0.8)."""
+    """Keep the first document of each group of near copies (five-word shingles, similarity 0.8), and repeated rows once."""
     groups = ngram_join.near_duplicate_groups(spark, docs, words=5, percent=80)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = Workspace(spark, "repeated-ids").store(
+        docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "ids")
+    once = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(
+        docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns))
+    return once.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +44,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Replace secrets by a mark; every document stays."""
     versions = docs.select(F.col("doc_id").alias("version"), F.col("text").alias("content"))
     found = secret_scan.scan_versions(spark, versions, f"{Workspace(spark, 'secrets').root}/ledger")
-    spans = found.filter(F.size("spans") > 0).select(F.col("version").alias("doc_id"), F.col("spans").alias("_spans"))
+    spans = found.filter(F.size("spans") > 0).groupBy(F.col("blob").alias("_blob")).agg(F.first("spans").alias("_spans"))
     text = F.when(F.col("_spans").isNotNull(), secret_scan.redacted(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
-    return docs.join(spans, "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    return (docs.withColumn("_blob", secret_scan.content_key(F.col("text"))).join(spans, "_blob", "left")
+            .withColumn("text", text).select(*docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

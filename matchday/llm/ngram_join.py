@@ -160,8 +160,9 @@ def _with_company(sketches: DataFrame, percent: int) -> DataFrame:
             .filter("df = 1").groupBy("doc_id").agg(F.count("*").alias("lone")))
     partner = f"ceil(n * {percent} / 100)"
     shared_at_least = F.expr(f"{partner} - ceil({partner} * {percent} / 100) + 1")
-    return (sketches.select("doc_id", "n", F.size("low").alias("kept")).join(lone, "doc_id", "left")
-            .filter(F.col("kept") - F.coalesce("lone", F.lit(0)) >= shared_at_least).select("doc_id"))
+    # Rows that repeat an id are taken together, which keeps whatever each of them needs.
+    return (sketches.groupBy("doc_id").agg(F.sum(F.size("low")).alias("kept"), F.min(shared_at_least).alias("least"))
+            .join(lone, "doc_id", "left").filter(F.col("kept") - F.coalesce("lone", F.lit(0)) >= F.col("least")).select("doc_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80,
@@ -169,8 +170,10 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5,
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text, ...)``.
 
     ``component_id`` is the smallest ``doc_id`` that links reach, the
-    document itself included.  ``doc_id`` is a unique integer; other columns
-    are ignored.
+    document itself included.  ``doc_id`` is an integer; other columns are
+    ignored.  Rows that repeat an id keep their own sets, and links of any of
+    them count for the id.  A row without an id joins the group of an equal
+    set, or has no component.
     """
     space = Workspace(spark, "ngram-join")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -180,7 +183,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5,
 
     # Only equality reaches the threshold in sets smaller than this.
     smallest = -(-100 // (100 - percent)) - 1
-    alike = classes.filter(F.col("n") >= smallest).select(F.col("head").alias("doc_id"))
+    alike = classes.filter(F.col("n") >= smallest).select(F.col("head").alias("doc_id")).distinct()
     for turn in range(FILTER_TURNS):
         alike = space.store(_with_company(sketches.join(alike, "doc_id"), percent), f"alike-{turn}")
     sets = space.store(texts.join(alike, "doc_id").mapInArrow(_full_sets(words), "doc_id long, n long, tokens array<long>"),

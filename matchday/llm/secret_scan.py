@@ -69,12 +69,18 @@ def redacted(text: Column, spans: Column, mark: str = "<SECRET>") -> Column:
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
+def content_key(content: Column) -> Column:
+    """What a content is known by in the ledger; a null one counts as empty."""
+    return F.sha2(F.coalesce(content, F.lit("")), 256)
+
+
 def scan_versions(spark: SparkSession, versions: DataFrame, ledger_dir: str, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """``(version, blob, spans)`` for every row of ``versions(version, content)``.
 
-    ``version`` is a unique id of one state of one file.  A null content
-    counts as empty.  Contents that the ledger in ``ledger_dir`` holds for
-    these rules are not scanned again; it is created when missing.
+    ``version`` is an id of one state of one file; rows that repeat or lack
+    it are told apart by their content.  A null content counts as empty.
+    Contents that the ledger in ``ledger_dir`` holds for these rules are not
+    scanned again; it is created when missing.
     """
     edition = hashlib.sha256(repr(rules).encode()).hexdigest()[:16]
     schema = f"blob string, edition string, spans {SPANS}"
@@ -85,8 +91,10 @@ def scan_versions(spark: SparkSession, versions: DataFrame, ledger_dir: str, rul
         return spark.read.schema(schema).parquet(ledger_dir).filter(F.col("edition") == edition).drop("edition")
 
     space = Workspace(spark, "secret-scan")
-    blobs = space.store(versions.select("version", F.sha2(F.coalesce("content", F.lit("")), 256).alias("blob")), "blobs")
-    unseen = blobs.groupBy("blob").agg(F.min("version").alias("version")).join(ledger(), "blob", "left_anti")
-    (versions.join(unseen, "version").select("blob", F.lit(edition).alias("edition"), secret_spans(F.col("content"), rules).alias("spans"))
+    blobs = space.store(versions.select("version", content_key(F.col("content")).alias("blob")), "blobs")
+    unseen = blobs.groupBy("blob").agg(F.min("version").alias("first")).join(ledger(), "blob", "left_anti")
+    one_of_each = versions.withColumn("blob", content_key(F.col("content"))).join(unseen, "blob").filter(F.col("version").eqNullSafe(F.col("first")))
+    (one_of_each.select("blob", secret_spans(F.col("content"), rules).alias("spans"))
+     .groupBy("blob").agg(F.lit(edition).alias("edition"), F.first("spans").alias("spans"))
      .write.mode("append").parquet(ledger_dir))
     return blobs.join(ledger(), "blob").select("version", "blob", "spans")

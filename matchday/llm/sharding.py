@@ -101,11 +101,12 @@ def deal_ranges(sizes: list[int], shards: int) -> np.ndarray:
 def shard_records(spark: SparkSession, records: DataFrame, record: str, group: F.Column, size: F.Column, shards: int) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (gapless from 0 within a shard) to every record.
 
-    ``record`` names a unique integer column.  ``group`` is an integer that
+    ``record`` names an integer column that orders records; those that repeat
+    or lack it stand side by side in any order.  ``group`` is an integer that
     records to be kept together share, ``size`` a positive integer; neither
     may be null.  An empty table stays empty.
     """
-    keyed = records.withColumns({"_group": group.cast("long"), "_record": F.col(record).cast("long"), "_size": size.cast("long")})
+    keyed = records.withColumns({"_group": group.cast("long"), "_record": F.coalesce(F.col(record).cast("long"), F.lit(0)), "_size": size.cast("long")})
     keys = Workspace(spark, "sharding").store(keyed.select("_group", "_record", "_size"), "keys")
     splitters, ranges = _find_splitters(keys, shards, keys.agg(F.sum("_size")).first()[0] or 0)
     shard = deal_ranges([size for _, size in ranges], shards)
