@@ -17,9 +17,13 @@ This drives every step:
     counting, the long ones are probed by binary search for what the merge
     left, and pairs that reach the required overlap link.
 
-A block is bounded: in a larger family, texts that link with its first member
-need no search of their own, and the others query each part of the family.
-Nothing is capped or sampled, and no hot list is expanded into pairs.
+A block is bounded in texts and in shingles.  In a larger family, the texts that
+link with a central member are one group already and need no comparison with
+each other.  Jaccard distance is a metric, so any further partner of theirs lies
+within twice the distance of that member, and only such texts are compared with
+them.  This repeats with the texts that are left while it settles many of them;
+the last are compared part by part.  Samples only choose the central members:
+nothing is capped, every link counts, and no hot list is expanded into pairs.
 
 Null, blank and empty texts have no shingles and stay alone.  Sets so small
 that only equality reaches the threshold link by their key alone.
@@ -31,7 +35,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchday.llm.components import connected_components
@@ -40,7 +44,11 @@ from matchday.llm.tables import Workspace, slices, text_bytes
 
 SLICE_BYTES = 1 << 18
 BLOCK_DOCS = 4096
+BLOCK_SHINGLES = 1 << 22
 FILTER_TURNS = 3
+SAMPLED = 64
+# How a text takes part in a search block: compared with all, with the others only, or only found by them.
+ALL, ASKS, HELD = range(3)
 
 
 def least_shared(n, percent: int):
@@ -126,14 +134,14 @@ def _search(percent: int) -> Callable:
             while parent[i] != i:
                 parent[i] = i = parent[parent[i]]
             return i
-        for r, row in enumerate(rows):
-            if row[1]:
-                for s in index.partners(r, lambda s: root(s) == root(r)):
+        for r, (_, role, _) in enumerate(rows):
+            if role != HELD:
+                for s in index.partners(r, lambda s: root(s) == root(r) or role == rows[s][1] == ASKS):
                     parent[root(s)] = root(r)
                     yield ids[r], ids[s]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, block = [], None
+        held, block, mass = [], None, 0
 
         def emit():
             found = list(links(held))
@@ -141,13 +149,14 @@ def _search(percent: int) -> Callable:
         for batch in batches:
             values = batch.column("tokens")
             flat, ends = values.values.to_numpy().view(np.uint64), values.offsets.to_numpy()
-            rows = zip(*(batch.column(c).to_pylist() for c in ("family", "part", "doc_id", "asks")))
-            for i, (family, part, doc, asks) in enumerate(rows):
-                if (family, part) != block and len(held) >= BLOCK_DOCS // 8:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("family", "part", "doc_id", "role")))
+            for i, (family, part, doc, role) in enumerate(rows):
+                if (family, part) != block and (len(held) >= BLOCK_DOCS // 8 or mass >= BLOCK_SHINGLES // 8):
                     yield emit()
-                    held = []
+                    held, mass = [], 0
                 block = family, part
-                held.append((doc, asks, flat[ends[i] : ends[i + 1]].copy()))
+                held.append((doc, role, flat[ends[i] : ends[i + 1]].copy()))
+                mass += len(held[-1][2])
         if held:
             yield emit()
     return run
@@ -166,7 +175,7 @@ def _with_company(sketches: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80,
-                          block_docs: int = BLOCK_DOCS) -> DataFrame:
+                          block_docs: int = BLOCK_DOCS, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text, ...)``.
 
     ``component_id`` is the smallest ``doc_id`` that links reach, the
@@ -202,7 +211,9 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5,
     families = connected_components(spark, edges, space, "families")
 
     members = space.store(sets.join(families.withColumnsRenamed({"node": "doc_id", "component": "family"}), "doc_id"), "members")
-    links = _links(spark, members, percent, block_docs, space)
+    blocks, known = search_blocks(members, percent, block_docs, block_shingles, space)
+    links = (blocks.repartition("family", "part").sortWithinPartitions("family", "part", "doc_id")
+             .mapInArrow(_search(percent), "a long, b long").union(known))
     groups = connected_components(spark, links, space, "groups")
 
     joined = (classes.join(groups.withColumnRenamed("node", "head"), "head", "left")
@@ -211,25 +222,88 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5,
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _links(spark: SparkSession, members: DataFrame, percent: int, block_docs: int, space: Workspace) -> DataFrame:
-    """Links that join each family's documents just as all its links would."""
-    sizes = members.groupBy("family").agg(F.count("*").alias("size"))
-    small = members.join(sizes.filter(F.col("size") <= block_docs), "family").select(
-        "family", F.lit(0).alias("part"), "doc_id", F.lit(True).alias("asks"), "tokens")
-    large = members.join(sizes.filter(F.col("size") > block_docs), "family")
-
-    # In a large family, whatever links with the first member is one group already.
-    first = large.filter("doc_id = family").select("family", F.col("tokens").alias("first"), F.col("n").alias("n_first"))
-    shared = F.size(F.array_intersect("tokens", "first"))
-    known = space.store(large.join(first, "family").withColumn("shared", shared)
-                        .withColumn("linked", F.expr(f"100 * shared >= {percent} * (n + n_first - shared)"))
-                        .drop("first", "shared", "n_first"), "large")
-    parts = F.ceil(F.col("size") / block_docs).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
-    asking = known.filter(~F.col("linked")).select(
-        "family", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "doc_id", F.lit(True).alias("asks"), "tokens", own.alias("own"))
-    held = known.filter("linked").select("family", own.alias("part"), "doc_id", F.lit(False).alias("asks"), "tokens")
-    blocks = small.unionByName(asking.drop("own")).unionByName(held)
-    searched = (blocks.repartition("family", "part").sortWithinPartitions("family", "part", "doc_id")
-                .mapInArrow(_search(percent), "a long, b long"))
-    return searched.union(known.filter("linked").select("doc_id", "family"))
+def _common_shingles(percent: int) -> Callable:
+    """The shingles that most texts share in the densest part of a family's sample."""
+    def near(a: np.ndarray, b: np.ndarray) -> bool:
+        shared = len(np.intersect1d(a, b, assume_unique=True))
+        return 100 * shared >= (2 * percent - 100) * (len(a) + len(b) - shared)
+
+    def run(sample: pa.Table) -> pa.Table:
+        sets = [np.array(t, np.int64) for t in sample.column("tokens").to_pylist()]
+        densest = max(([s for s in sets if near(r, s)] for r in sets), key=len)
+        tokens, counts = np.unique(np.concatenate(densest), return_counts=True)
+        return pa.table({"family": sample.column("family")[:1], "common": _lists([tokens[2 * counts > len(densest)]])})
+    return run
+
+
+def search_blocks(members: DataFrame, percent: int, block_docs: int, block_shingles: int,
+                  space: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Blocks ``(family, part, doc_id, role, tokens)`` to search, and links ``(a, b)`` found on the way.
+
+    Together they join each family's documents just as all its links would.
+    """
+    def blocks_filled(chosen: Column) -> Column:
+        docs, shingles = F.count_if(chosen), F.coalesce(F.sum(F.when(chosen, F.col("n"))), F.lit(0))
+        return F.greatest(docs / block_docs, shingles / block_shingles)
+
+    def part_of(parts: Column) -> Column:
+        return F.pmod(F.xxhash64("doc_id", "n"), parts).cast("int")
+
+    def shared_with(other: str) -> Column:
+        return F.size(F.array_intersect("tokens", other))
+
+    def role(of: int | Column) -> Column:
+        return (F.lit(of) if isinstance(of, int) else of).alias("role")
+
+    every = F.lit(True)
+    sizes = members.groupBy("family").agg(F.count("*").alias("size"), blocks_filled(every).alias("filled"))
+    sizes = space.store(sizes.filter("filled > 1"), "large-sizes")
+    known = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+    if sizes.isEmpty():
+        return members.select("family", F.lit("").alias("part"), "doc_id", role(ALL), "tokens"), known
+    blocks = members.join(sizes, "family", "left_anti").select("family", F.lit("").alias("part"), "doc_id", role(ALL), "tokens")
+    rest, turn = space.store(members.join(sizes, "family").select("family", "doc_id", "n", "tokens"), "large"), 0
+    while not sizes.isEmpty():
+        turn += 1
+        share = F.least(F.lit(SAMPLED), F.col("size") / F.col("filled")) / F.col("size")
+        drawn = F.xxhash64("doc_id", F.lit(turn)) / 2.0**64 + 0.5 < share
+        common = rest.join(sizes, "family").filter(drawn).select("family", "tokens").groupBy("family").applyInArrow(
+            _common_shingles(percent), "family long, common array<long>")
+        likeness = shared_with("common") / (F.col("n") + F.size("common") - shared_with("common"))
+        centres = space.store(rest.join(common, "family").groupBy("family").agg(F.max_by(
+            F.struct("doc_id", "n", "tokens"), F.struct(likeness, -F.col("doc_id"))).alias("centre")), f"centres-{turn}")
+
+        union = F.col("n") + F.col("centre.n") - F.col("shared")
+        compared = space.store(
+            rest.join(centres, "family", "left").withColumn("shared", shared_with("centre.tokens"))
+            .select("family", "doc_id", "n", "tokens", F.col("centre.doc_id").alias("centre"),
+                    F.coalesce(100 * F.col("shared") >= percent * union, F.lit(False)).alias("linked"),
+                    F.coalesce(100 * F.col("shared") >= (2 * percent - 100) * union, F.lit(False)).alias("near")), f"compared-{turn}")
+        linked, left = F.col("linked"), ~F.col("linked")
+        asks = F.col("near") & left
+        found = space.store(compared.groupBy("family").agg(
+            F.count("*").alias("before"), F.count_if(left).alias("size"), blocks_filled(left).alias("filled"),
+            F.ceil(2 * blocks_filled(linked)).cast("int").alias("held_parts"),
+            F.ceil(2 * blocks_filled(asks)).cast("int").alias("asking_parts")), f"found-{turn}")
+        known = known.union(compared.filter(linked).select("doc_id", "centre"))
+
+        # Each part of the linked texts meets each part of those near enough to have a partner there.
+        own, others = part_of(F.when(linked, F.col("held_parts")).otherwise(F.col("asking_parts"))), F.explode(F.sequence(
+            F.lit(0), F.when(linked, F.col("asking_parts")).otherwise(F.col("held_parts")) - 1)).alias("other")
+        meeting = (compared.filter("linked OR near").join(found.filter("asking_parts > 0"), "family")
+                   .select("family", "doc_id", "tokens", "linked", own.alias("own"), others))
+        pair = [F.when(linked, F.col(x)).otherwise(F.col(y)) for x, y in (("own", "other"), ("other", "own"))]
+        blocks = blocks.union(meeting.select("family", F.concat_ws("-", F.lit(turn), *pair), "doc_id",
+                                             role(F.when(linked, HELD).otherwise(ASKS)), "tokens"))
+
+        # Go on where an eighth was settled; elsewhere each part of the texts left meets each other part.
+        more = (F.col("filled") > 1) & (8 * F.col("size") < 7 * F.col("before"))
+        parts = F.when(F.col("filled") > 1, F.ceil(2 * F.col("filled"))).otherwise(1).cast("int")
+        last = (compared.filter(left).join(found.filter(~more), "family")
+                .select("family", "doc_id", "tokens", part_of(parts).alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")))
+        blocks = blocks.union(last.select(
+            "family", F.concat_ws("-", F.lit("last"), F.least("own", "other"), F.greatest("own", "other")), "doc_id",
+            role(F.when(F.col("own") == F.col("other"), ALL).when(F.col("own") < F.col("other"), ASKS).otherwise(HELD)), "tokens"))
+        sizes = found.filter(more).select("family", "size", "filled")
+        rest = compared.filter(left).join(sizes, "family", "left_semi").select("family", "doc_id", "n", "tokens")
+    return blocks, known

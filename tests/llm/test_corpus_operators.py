@@ -61,6 +61,29 @@ def test_join_finds_the_groups_of_all_pairs(spark, near_copies, words, percent,
     assert got == {d: (len(s), group[d]) for d, s in sets.items()}
 
 
+@pytest.mark.parametrize("with_base", [True, False])
+def test_join_splits_a_family_of_copies_that_only_resemble_their_base(spark, tmp_path, monkeypatch, with_base):
+    base, search = prose(80), ngram_join._search
+    places = [i % 26 * 3 + 2 for i in range(300)]
+    copies = [" ".join([*base[:at], f"edit{i}", *base[at + 1 :]]) for i, at in enumerate(places)]
+
+    def watched(percent):
+        inner = search(percent)
+
+        def run(batches):
+            held = list(batches)
+            blocks = Counter(k for b in held for k in zip(b.column("family").to_pylist(), b.column("part").to_pylist()))
+            (tmp_path / os.urandom(8).hex()).write_text(str(max(blocks.values(), default=0)))
+            yield from inner(iter(held))
+        return run
+    monkeypatch.setattr(ngram_join, "_search", watched)
+    docs = spark.createDataFrame(list(enumerate(copies + [" ".join(base)] * with_base)), "doc_id long, text string")
+    groups = {r["doc_id"]: r["component_id"] for r in ngram_join.near_duplicate_groups(spark, docs, 3, 90, 64).collect()}
+    # Without the base text, only copies edited at the same place link.
+    assert groups == (dict.fromkeys(range(301), 0) if with_base else {i: i % 26 for i in range(300)})
+    assert max((int(f.read_text()) for f in tmp_path.iterdir()), default=0) <= 100
+
+
 def test_packing_holds_every_piece_once_and_wastes_little(spark):
     texts = [*ODD, *(" ".join(prose(int(n))) for n in RNG.integers(1, 300, 60))]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
