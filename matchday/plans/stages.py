@@ -49,10 +49,11 @@ STAGE_INPUTS = {
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -> str:
-    """Short hash of each input table's size, number of files and modification time.
+    """Short hash of each input table's files: their number, sizes and modification times.
 
-    Two calls to the file system per table, however many files it has.  Added,
-    removed or replaced files change it.
+    A table in one file takes two calls to the file system.  The files of a
+    folder, partitions included, are listed and hashed by Spark without being
+    read.  Added, removed or replaced files change the result.
     """
     import hashlib
 
@@ -65,6 +66,10 @@ def input_fingerprint(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -
         if fs.exists(path):
             held, changed = fs.getContentSummary(path), fs.getFileStatus(path).getModificationTime()
             h.update(f"{name}|{held.getLength()}|{held.getFileCount()}|{changed}".encode())
+            if fs.getFileStatus(path).isDirectory():
+                files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path.toString())
+                each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+                h.update(str(files.agg(F.sum(each)).first()[0]).encode())
     return h.hexdigest()[:16]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -32,6 +33,15 @@ def test_a_stored_stage_is_not_built_again_and_ignores_other_inputs(spark, tmp_p
     assert stage().count() == 5 and len(built) == 2
 
 
+def test_a_file_replaced_by_one_of_equal_size_inside_a_partition_changes_the_fingerprint(spark, tmp_path):
+    spark.range(3).selectExpr("'2024-25' AS season", "id").write.partitionBy("season").parquet(f"{tmp_path}/gw_archive.parquet")
+    before = stages.input_fingerprint(spark, str(tmp_path))
+    assert stages.input_fingerprint(spark, str(tmp_path)) == before
+    file = next(tmp_path.glob("gw_archive.parquet/season=*/*.parquet"))
+    os.utime(file, (file.stat().st_atime, file.stat().st_mtime + 60))
+    assert stages.input_fingerprint(spark, str(tmp_path)) != before
+
+
 def test_season_files_stack_by_name_and_a_missing_one_fails(spark, tmp_path):
     (tmp_path / "a.csv").write_text("name,minutes\nAda,90\n")
     (tmp_path / "b.csv").write_text("starts,name\n1,Bo\n")
