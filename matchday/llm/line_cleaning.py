@@ -50,20 +50,17 @@ def words(text: Column) -> Column:
 def repeated_words(tokens: Column) -> Column:
     """How many words lie in a run of three that the text holds at least twice.
 
-    ``tokens`` must be bound.  Places are counted up to 2 ** 24 words.
+    ``tokens`` must be bound.
     """
-    places = (1 << 24) - 1
-
     def covered(triples: Column) -> Column:
-        # Equal triples become neighbours when sorted by hash, with their place in the low bits.
-        keyed = F.sort_array(F.transform(triples, lambda h, i: h.bitwiseAND(~places).bitwiseOR(i.cast("long"))))
+        # Equal triples become neighbours when sorted by hash.
+        keyed = F.sort_array(F.transform(triples, lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("place"))))
 
         def repeats(row: Column) -> Column:
             def same(i: Column, j: Column) -> Column:
-                of = [F.get(triples, F.get(row, x).bitwiseAND(places).cast("int")) for x in (i, j)]
-                return F.coalesce(of[0] == of[1], F.lit(False))
+                return F.coalesce(F.get(row, i)["hash"] == F.get(row, j)["hash"], F.lit(False))
             return F.filter(row, lambda _, i: same(i, i + 1) | same(i, i - 1))
-        at = F.sort_array(F.transform(bound(keyed, repeats), lambda x: x.bitwiseAND(places)))
+        at = F.sort_array(F.transform(bound(keyed, repeats), lambda x: x["place"]))
         start = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n"))
         return F.aggregate(at, start, lambda s, x: F.struct(
             (x + 3).alias("end"), (s["n"] + x + 3 - F.greatest(x, s["end"])).alias("n")), lambda s: s["n"])

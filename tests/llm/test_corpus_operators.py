@@ -149,6 +149,12 @@ def test_line_cleaning_counts_match_a_plain_count(spark):
         assert r["rejected"] or "|" not in r["clean_text"]
 
 
+def test_repeated_words_are_counted_when_hashes_differ_in_their_low_bits_only(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *words: F.crc32(F.concat_ws(" ", *words)) % (1 << 24))
+    docs = table(spark, ["a b c d e f a b c x"])
+    assert line_cleaning.clean_documents(docs).first()["n_repeat_words"] == 6
+
+
 def test_shards_are_even_and_gapless(spark):
     texts = [*ODD, *(" ".join(prose(int(n))) for n in RNG.integers(5, 60, 500)), *["same text " * 9] * 200]
     docs = table(spark, texts).withColumn("text", F.coalesce("text", F.lit("")))
