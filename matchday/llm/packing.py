@@ -5,8 +5,9 @@ however large the corpus.  Over it, a configuration linear program asks how
 often each pattern (a multiset of lengths that fits a sequence) should be
 used.  Multiplicative weights solve it: a length's price falls as it gets
 covered, and a knapsack table over the prices yields the best pattern around
-every length.  The fractions are rounded down, the rest is solved again, and
-the last few pieces are placed best-fit, longest first.
+every length.  The fractions are rounded down and the rest is solved again,
+until no pattern is used a whole time; the pieces left then are placed best-fit,
+longest first.
 
 The resulting plan is a bounded table.  Every piece finds its sequence and
 offset from its rank among pieces of equal length, so no task sees more than
@@ -29,7 +30,6 @@ from matchday.llm.tables import Workspace, slices
 SLICE_BYTES = 1 << 20
 CACHED_WORDS = 150_000
 RANKED_TOGETHER = 50_000
-PLACED_SINGLY = 200_000
 
 
 class WordEncoder:
@@ -118,7 +118,7 @@ def pack_lengths(counts: dict[int, int], capacity: int, rounds: int = 20) -> lis
     while left.any():
         used = _round_down(_fractional(left, capacity, rounds), left)
         plan += used
-        if not used or left.sum() < PLACED_SINGLY:
+        if not used:
             break
     return plan + _best_fit(left, capacity)
 
