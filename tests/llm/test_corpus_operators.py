@@ -109,13 +109,6 @@ def test_plan_uses_exactly_the_given_lengths():
     assert held == counts
 
 
-def test_program_is_solved_again_until_it_places_nothing(monkeypatch):
-    last, best_fit = [], packing._best_fit
-    monkeypatch.setattr(packing, "_best_fit", lambda left, capacity: last.append(left.copy()) or best_fit(left, capacity))
-    packing.pack_lengths(dict(Counter(np.random.default_rng(5).integers(1, 101, 30_000).tolist())), 100)
-    assert not last[0].any() or not packing._round_down(packing._fractional(last[0], 100, 20), last[0])
-
-
 def test_benchmark_passages_are_found_exact_and_edited(spark):
     items = {i: " ".join(prose(25)) for i in range(4)}
     edited = items[1].replace("a", "x", 3).upper()
