@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.llm import (
-    decontamination, line_cleaning, ngram_join, packing, quality_classifier, secret_scan, sharding, token_counts,
-    toxicity,
+    decontamination, line_cleaning, ngram_join, packing, quality_classifier, secret_scan, sharding, source_mixing,
+    token_counts, toxicity,
 )
 from matchday.llm.tables import Workspace
 
@@ -108,3 +108,8 @@ def toxicity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     scores = toxicity.toxicity_scores(docs, toxicity.train_on_labels(docs, known))
     return (scores.select("doc_id", _held_out(4, 2).alias("held_out"), "score")
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document go into a mix whose sources weigh 5, 2 and 1 in turn, none taken over three times."""
+    return source_mixing.mix_sources(spark, _read(spark, sf_dir, "documents"), weights=(5, 2, 1), most=3)
