@@ -48,8 +48,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> Dat
     others = F.sum("weight").over(whole) - F.sum("weight").over(filling)
     full = F.sum("room").over(filling) + F.col("full_at") * others <= F.sum("source_size").over(whole)
     sources = sources.withColumn("full", full)
-    level = ((F.sum("source_size").over(whole) - F.sum(F.when(F.col("full"), F.col("room")).otherwise(0)).over(whole))
-             / F.sum(F.when(F.col("full"), 0).otherwise(F.col("weight"))).over(whole))
+    level = F.try_divide(F.sum("source_size").over(whole) - F.sum(F.when(F.col("full"), F.col("room")).otherwise(0)).over(whole),
+                         F.sum(F.when(F.col("full"), 0).otherwise(F.col("weight"))).over(whole))
     return sources.select("part", "source_size", F.when(F.col("full"), F.col("room").cast("double"))
                           .otherwise(F.col("weight") * level).alias("target"))
 
@@ -135,10 +135,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...],
 
     long, short = cells.filter("long"), cells.filter("NOT long")
     taken = space.store(rounded_copies(
-        sizes, balanced_rates(space, "long", long, targets.select("part", (F.col("target") / F.col("source_size")).alias("ratio")), most)), "long")
+        sizes, balanced_rates(space, "long", long, targets.select("part", F.try_divide("target", "source_size").alias("ratio")), most)), "long")
     left = (taken.groupBy("part").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.sum("size").alias("held")))
-    ratio = (F.col("target") - F.coalesce("taken", F.lit(0))) / (F.col("source_size") - F.coalesce("held", F.lit(0)))
-    ratios = targets.join(left, "part", "left").filter(F.col("source_size") > F.coalesce("held", F.lit(0))).select("part", ratio.alias("ratio"))
+    ratio = F.try_divide(F.col("target") - F.coalesce("taken", F.lit(0)), F.col("source_size") - F.coalesce("held", F.lit(0)))
+    ratios = targets.join(left, "part", "left").select("part", ratio.alias("ratio"))
     rest = rounded_copies(sizes, balanced_rates(space, "short", short, ratios, most))
     empty = sizes.filter("size = 0").withColumn("copies", F.lit(0))
     return (taken.union(rest).union(empty).join(targets, "part")

@@ -32,6 +32,7 @@ COUNTED_WORDS = 100_000  # distinct words that a task counts before it passes th
 FILTER_BLOCKS = 1 << 22  # 64-bit blocks in one broadcast filter, 32 MB
 WORDS_A_BLOCK = 2.5
 PROBED_WORDS = 512
+WORDS_A_TASK = 50_000
 _BASE = 0xD6E8FEB86659FD93
 _POWERS = np.array([pow(_BASE, i, 1 << 64) for i in range(256)], np.uint64)
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
@@ -170,10 +171,12 @@ def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:
     alphabet = np.array(sorted(ord(r["letter"]) for r in letters), np.uint32)
     parts = max(1, -(-int(sum(sizes.values()) / WORDS_A_BLOCK) // FILTER_BLOCKS))
     blocks = {length: int(n / parts / WORDS_A_BLOCK) + 1 for length, n in sizes.items()}
+    # Few bytes hold many words, and each word has hundreds of edits: deal them out by number, not by size.
+    dealt = words.select("word", "n").repartition(sum(sizes.values()) // WORDS_A_TASK + 1, "word")
     probes = words.limit(0).select("word", "n", F.col("word").alias("near"))
     for part in range(parts):
         shared = spark.sparkContext.broadcast(BlockedFilter(blocks, parts, part, {}).filled(words))
-        probes = probes.union(words.select("word", "n").mapInArrow(_probed(shared, alphabet), "word string, n long, near string"))
+        probes = probes.union(dealt.mapInArrow(_probed(shared, alphabet), "word string, n long, near string"))
     known = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
     pairs = probes.join(known, "near").select("word", "n", "near", "near_n")
     swapped = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
