@@ -75,10 +75,11 @@ def appearance_targets(panel: DataFrame, gw_flags: DataFrame) -> DataFrame:
     """Targets and regime flags for every panel row.
 
     ``starts_ok`` comes from the per-gameweek reliability flags (a small table,
-    joined on (season, gw)); ``started_api`` is only trusted where it holds.
+    joined on (season, gw), rows without a gameweek being a group of their
+    own); ``started_api`` is only trusted where it holds.
     """
     flags = gw_flags.select(F.col("season").alias("_s"), F.col("gw").alias("_g"), F.col("ok").alias("_ok"))
-    j = panel.join(flags, (panel["season"] == F.col("_s")) & (panel["gw"] == F.col("_g")), "left")
+    j = panel.join(flags, (panel["season"] == F.col("_s")) & panel["gw"].eqNullSafe(F.col("_g")), "left")
     starts_ok = F.coalesce(F.col("_ok"), F.lit(False))
     m = F.col("minutes")
     return j.select(
@@ -165,6 +166,17 @@ def _clip(p: F.Column) -> F.Column:
     return F.least(F.greatest(p, F.lit(lo)), F.lit(hi))
 
 
+def score_predictors(rows: DataFrame, outcome: F.Column, predictors: dict[str, F.Column], keys=()) -> DataFrame:
+    """Log loss and Brier score of each predictor of a 0/1 outcome, clipped to ``PROB_CLIP``, per ``keys``."""
+    pairs = [F.struct(F.lit(name).alias("predictor"), _clip(p.cast("double")).alias("p")) for name, p in predictors.items()]
+    long = rows.select(*keys, outcome.cast("double").alias("y"), F.inline(F.array(*pairs)))
+    return long.groupBy(*keys, "predictor").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(-(F.col("y") * F.log(F.col("p")) + (1 - F.col("y")) * F.log(1 - F.col("p")))).alias("log_loss"),
+        F.avg((F.col("p") - F.col("y")) ** 2).alias("brier"),
+    )
+
+
 def baseline_scores(panel: DataFrame, keys=UID) -> DataFrame:
     """Log loss and Brier score of three naive start predictors.
 
@@ -186,15 +198,7 @@ def baseline_scores(panel: DataFrame, keys=UID) -> DataFrame:
         "last5": F.col("start_rate5"),
         "season_to_date": F.col("_std"),
     }
-    long = rows.select(
-        F.col("_y").alias("y"),
-        F.inline(F.array(*[F.struct(F.lit(k).alias("predictor"), _clip(v).alias("p")) for k, v in preds.items()])),
-    )
-    return long.groupBy("predictor").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg(-(F.col("y") * F.log(F.col("p")) + (1 - F.col("y")) * F.log(1 - F.col("p")))).alias("log_loss"),
-        F.avg((F.col("p") - F.col("y")) ** 2).alias("brier"),
-    )
+    return score_predictors(rows, F.col("_y"), preds)
 
 
 def lineup_changes(panel: DataFrame, rest: DataFrame, heavy: int = HEAVY_ROTATION) -> DataFrame:

@@ -8,7 +8,7 @@ overrides and alias spellings are applied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions.names import clean_name, key_of_clean, slug
@@ -104,8 +104,10 @@ def disambiguate_keys(roster: DataFrame) -> DataFrame:
 
     A key shared by two elements in any season is suffixed with the position in
     every season; if position fails to separate them in some season, with
-    position and club.
+    position and club.  A player without a name has the empty key.
     """
+    names = F.coalesce("name_key", F.lit("")).alias("name_key")
+    roster = roster.withColumn("_name_key", F.col("name_key")).withColumn("name_key", names)
     colliding = (
         roster.groupBy("season", "name_key").agg(F.count(F.lit(1)).alias("n")).filter("n >= 2")
         .select(F.col("name_key").alias("_ck")).distinct()
@@ -127,9 +129,8 @@ def disambiguate_keys(roster: DataFrame) -> DataFrame:
         .when(ambiguous_c, F.concat_ws(SEP, F.col("name_key"), slug("position"), slug("team")))
         .otherwise(F.concat_ws(SEP, F.col("name_key"), slug("position")))
     )
-    return flagged.withColumn("collides", collides).withColumn("disambiguated", key).drop(
-        "_ck", "_collides", "_ak", "_ambiguous"
-    )
+    return (flagged.withColumn("collides", collides).withColumn("disambiguated", key)
+            .withColumn("name_key", F.col("_name_key")).drop("_ck", "_collides", "_ak", "_ambiguous", "_name_key"))
 
 
 def resolve_aliases(roster: DataFrame, overrides: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -286,3 +287,42 @@ def fuzzy_name_pairs(player_map: DataFrame, max_dist: int = 4) -> DataFrame:
         .filter(F.col("dist") >= 0)
         .select("sn", "a", "b", F.col("dist").cast("int").alias("dist"))
     )
+
+
+def split_careers(player_map: DataFrame, max_dist: int = 4) -> DataFrame:
+    """Pairs of ids that look like one career cut in two: ``a`` ends in a season, ``b`` starts in the next.
+
+    In those two seasons some row of ``a`` and some row of ``b`` share the
+    surname (last word of the clean name) and a position, or one has none;
+    and their name keys are equal, or within ``max_dist`` edits at a shared
+    club.  So pairs meet either by name key or by surname and club, never by
+    surname alone.  ``dist`` is the least distance of such rows; ``kind`` is
+    ``suffix`` where it is 0, as then only the id's suffix changed.
+
+    ``player_map`` carries the roster's columns.  Nothing is merged.
+    """
+    seasons = player_map.select("season").distinct().withColumn("_no", F.row_number().over(Window.orderBy("season")))
+    span = player_map.groupBy("player_uid").agg(F.min("season").alias("_first"), F.max("season").alias("_last"))
+    parts = lambda c: F.split(c, "/")
+    rows = player_map.join(span, "player_uid").join(seasons, "season").select(
+        "player_uid", "season", "_no", "name_key", F.substring_index("name_clean", " ", -1).alias("surname"),
+        parts("position").alias("positions"), parts("team").alias("clubs"), "_first", "_last",
+    ).filter("surname <> ''")
+    names = ["player_uid", "season", "name_key", "positions"]
+    ends = rows.filter("season = _last").select((F.col("_no") + 1).alias("_no"), "surname", "clubs", *[F.col(c).alias(f"{c}_a") for c in names])
+    starts = rows.filter("season = _first").select("_no", "surname", "clubs", *[F.col(c).alias(f"{c}_b") for c in names])
+
+    def by_club(side: DataFrame) -> DataFrame:
+        return side.select("*", F.explode("clubs").alias("club")).drop("clubs")
+    same_key = ends.drop("clubs").withColumn("name_key_b", F.col("name_key_a")).join(starts.drop("clubs"), ["_no", "surname", "name_key_b"])
+    same_club = by_club(ends).join(by_club(starts), ["_no", "surname", "club"])
+    fits = F.coalesce(F.arrays_overlap("positions_a", "positions_b"), F.lit(True))
+    columns = ["player_uid_a", "player_uid_b", "season_a", "season_b"]
+    pairs = (
+        same_key.filter(fits).select(*columns, F.lit(0).alias("dist"))
+        .unionByName(same_club.filter(fits).select(*columns, F.levenshtein("name_key_a", "name_key_b", max_dist).alias("dist")))
+        .filter("dist >= 0").groupBy(*columns).agg(F.min("dist").alias("dist"))
+    )
+    kind = F.when(F.col("dist") == 0, F.lit("suffix")).otherwise(F.lit("spelling"))
+    return pairs.select(F.col("player_uid_a").alias("a"), F.col("player_uid_b").alias("b"), F.col("season_a").alias("last_season"),
+                        F.col("season_b").alias("first_season"), "dist", kind.alias("kind"))

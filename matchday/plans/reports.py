@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchday.operators import calendars, cleaning, features, grain, identity, leakage, profiling, snapshots
+from matchday.operators import availability, calendars, cleaning, features, grain, identity, leakage, profiling, snapshots
 from matchday.plans import stages
 from matchday.plans.checks import fail_on_rows
 from matchday.runtime import shared_root
@@ -240,15 +240,14 @@ def longest_careers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_with_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every panel row with ``player_uid`` and ``name_clean``.
+    """Every panel row with ``player_uid`` and ``name_clean``, from the written identified panel."""
+    stages.player_map(spark, data_dir, require_uid=True)
+    return stages.identified_panel(spark, data_dir).select(*PANEL_KEY, "player_uid", "name_clean")
 
-    The player map is checked to hold one row per (season, element), which
-    keeps the left join from changing the row count.
-    """
-    panel = stages.fixture_panel(spark, data_dir)
-    pm = stages.player_map(spark, data_dir, require_uid=True)
-    out = identity.attach_identity(panel, pm)
-    return out.select(*PANEL_KEY, "player_uid", "name_clean")
+
+def split_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Careers that the player id may break in two, for review."""
+    return identity.split_careers(stages.player_map(spark, data_dir))
 
 
 # ---- targets and point-in-time features ----
@@ -303,6 +302,16 @@ def feature_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_inventory(stages.modelling_table(spark, data_dir))
 
 
+def rotation_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training table of the rotation model: what was known at each gameweek's deadline."""
+    return stages.rotation_training_set(spark, data_dir)
+
+
+def start_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each player of every season but the first was to start, learnt from the seasons before."""
+    return stages.start_model_backtest(spark, data_dir)
+
+
 # ---- leakage ----
 
 def outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,6 +377,22 @@ def feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.feed_anomalies(snapshots.snapshot_health(stages.snapshot_log(spark, data_dir)))
 
 
+def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken run of captures in which a player was flagged, with fixtures missed and minutes on return."""
+    return availability.absence_spells(stages.snapshot_log(spark, data_dir), stages.fixture_panel(spark, data_dir))
+
+
+def availability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often players played and started for each status and stated chance before the deadline."""
+    captures = snapshots.last_before_deadline(stages.snapshot_log(spark, data_dir))
+    return availability.calibration(captures, stages.fixture_panel(spark, data_dir))
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-gameweeks whose season totals differ between the feed and the archive."""
+    return availability.feed_reconciliation(stages.snapshot_log(spark, data_dir), stages.fixture_panel(spark, data_dir))
+
+
 # ---- jobs that write files ----
 
 def _work_dir(spark: SparkSession, out_dir: str | None, prefix: str) -> str:
@@ -444,6 +469,12 @@ def snapshot_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | No
     return back
 
 
+def snapshot_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the landed captures to a snapshot log week by week; what each week added."""
+    from matchday.sources.snapshot_log import append_all_weeks
+    return append_all_weeks(stages.payloads(spark, data_dir), _work_dir(spark, out_dir, "snapshot-log"))
+
+
 def stage_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   stop_after: str = "club_rest_build") -> DataFrame:
     """Stop the staged archive job after a stage, restart it, and report rows per stage."""

@@ -1,9 +1,9 @@
 """The archive job's stages, each built from a data folder.
 
 Every function takes a session and the folder holding the input tables and
-returns a lazy DataFrame: nothing runs until a report or a sink asks for rows,
-so Catalyst sees (and prunes, pushes down and reuses exchanges across) the
-whole lineage from the Parquet scans to the result.
+returns a DataFrame over written stage tables: a stage that is missing is
+built and written when it is first asked for, and later ones read its columns
+back from Parquet.
 
 Stage order: typed panel -> fixture panel -> club calendar -> club rest ->
 roster -> player map -> identified panel -> modelling table.  The snapshot log
@@ -13,16 +13,20 @@ is built from the feed captures on its own.
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchday.operators import calendars, cleaning, features, grain, identity, snapshots
+from matchday.operators import calendars, cleaning, features, grain, identity, rotation, snapshots, start_model
+from matchday.plans.checks import DataLawError
 from matchday.runtime import shared_root
 from matchday.sources import archive as src
 from matchday.sources import export
 
+log = logging.getLogger(__name__)
+
 # Input tables of a data folder.
 ARCHIVE = src.ARCHIVE
 CUP_MATCHES = src.CUP_MATCHES
@@ -45,7 +49,11 @@ STAGE_INPUTS = {
     "player_identity_build": (ARCHIVE, NAME_ALIASES, UID_OVERRIDES),
     "panel_with_identity": (ARCHIVE, NAME_ALIASES, UID_OVERRIDES),
     "snapshot_flatten": (SNAPSHOT_PAYLOADS,),
+    "rotation_training_set": INPUT_TABLES,
+    "start_model_backtest": INPUT_TABLES,
 }
+# Parts of the package that no stage is built from.
+OTHER_CODE = ("llm", "streaming")
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -> str:
@@ -82,7 +90,7 @@ def code_fingerprint() -> str:
     if _CODE_FP is None:
         h = hashlib.sha1()
         root = pathlib.Path(__file__).resolve().parent.parent
-        for f in sorted(root.rglob("*.py")):
+        for f in sorted(f for f in root.rglob("*.py") if f.relative_to(root).parts[0] not in OTHER_CODE):
             h.update(f.relative_to(root).as_posix().encode())
             h.update(f.read_bytes())
         _CODE_FP = h.hexdigest()[:8]
@@ -99,7 +107,7 @@ def stage_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def materialize(spark: SparkSession, data_dir: str, name: str, build, partition_by=("season",),
-                store: bool = True) -> DataFrame:
+                store: bool = True, report=None) -> DataFrame:
     """Stage ``name`` read from its written table, written first if it is not complete.
 
     Stages are written once per state of their own inputs and then reread by
@@ -108,18 +116,36 @@ def materialize(spark: SparkSession, data_dir: str, name: str, build, partition_
     missing stage; the stored schema restores column order and types.  With
     ``store`` false (a stage built from a caller's own panel) the DataFrame
     is returned as built.
+
+    ``report`` takes the written table and returns figures about it, kept
+    beside the stage (see ``stage_report``).  It may raise: a stage counts as
+    complete only once its report is written.
     """
     if not store:
         return build()
     path = stage_dir(spark, data_dir, name)
-    if not export.is_complete(spark, path):
+    if not export.is_complete(spark, f"{path}.report"):
         df = build()
-        spark.range(1).select(F.lit(df.schema.json()).alias("value")).write.mode("overwrite").text(f"{path}.schema")
+        _write_text(spark, df.schema.json(), f"{path}.schema")
         export.write_stage(df, path, partition_by)
+        # Counting a written table reads the footers of its files only.
+        written = export.read_stage(spark, path) if df.columns else df
+        figures = {"rows": written.count()} | (report(written) if report else {})
+        log.info("%s: %s", name, figures)
+        _write_text(spark, json.dumps(figures), f"{path}.report")
     schema = StructType.fromJson(json.loads(spark.read.text(f"{path}.schema").first()[0]))
     return spark.read.schema(schema).parquet(path).select(*[F.col(f"`{c}`") for c in schema.names])
 
 
+def _write_text(spark: SparkSession, text: str, path: str) -> None:
+    spark.range(1).select(F.lit(text).alias("value")).write.mode("overwrite").text(path)
+
+
+def stage_report(spark: SparkSession, data_dir: str, name: str) -> dict:
+    """The figures reported when stage ``name`` was written for the present inputs, ``rows`` among them."""
+    return json.loads(spark.read.text(f"{stage_dir(spark, data_dir, name)}.report").first()[0])
+
+
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as delivered: every column text."""
     return src.read_archive(spark, data_dir)
@@ -135,7 +161,8 @@ def typed_panel(spark: SparkSession, data_dir: str, row_hash: bool = False) -> D
 
     With ``row_hash`` the hidden hash of the raw row is kept for tie-breaking.
     """
-    typed = materialize(spark, data_dir, "archive_ingest", lambda: build_typed(spark, data_dir))
+    typed = materialize(spark, data_dir, "archive_ingest", lambda: build_typed(spark, data_dir),
+                        report=lambda written: {"rows_before_label_cleaning": raw_archive(spark, data_dir).count()})
     return typed if row_hash else typed.drop(cleaning.ROW_HASH)
 
 
@@ -144,6 +171,7 @@ def fixture_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(
         spark, data_dir, "fixture_panel_build",
         lambda: grain.fixture_panel(typed_panel(spark, data_dir, row_hash=True), tie=cleaning.ROW_HASH),
+        report=lambda written: {"duplicates_removed": typed_panel(spark, data_dir).count() - written.count()},
     )
 
 
@@ -242,12 +270,21 @@ def player_map(spark: SparkSession, data_dir: str, panel: DataFrame | None = Non
 
 
 def identified_panel(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
-    """Fixture panel with ``player_uid`` and ``name_clean``; same rows as the panel (written stage)."""
+    """Fixture panel with ``player_uid`` and ``name_clean`` (written stage).
+
+    The job fails if the written table has another number of rows than the panel.
+    """
     own = panel is None
     panel = fixture_panel(spark, data_dir) if own else panel
     pm = player_map(spark, data_dir, None if own else panel, strict=False)
+
+    def same_rows(written: DataFrame) -> dict:
+        before, after = panel.count(), written.count()
+        if before != after:
+            raise DataLawError(f"identified panel has {after} rows, panel {before}")
+        return {}
     return materialize(spark, data_dir, "panel_with_identity", lambda: identity.attach_identity(panel, pm),
-                       store=own)
+                       store=own, report=same_rows)
 
 
 def reliability_flags(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
@@ -285,3 +322,31 @@ def snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "snapshot_flatten", lambda: snapshots.flatten_snapshots(payloads(spark, data_dir)),
         partition_by=("snapshot_date",),
     )
+
+
+# ---- what is known before each gameweek ----
+
+def rotation_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player fixture with what was known at its gameweek's deadline, known absentees removed (written stage)."""
+    panel = identified_panel(spark, data_dir)
+
+    def build() -> DataFrame:
+        rest = club_rest(spark, data_dir, strict=False)
+        captures = snapshots.last_before_deadline(snapshot_log(spark, data_dir))
+        return rotation.training_set(calendars.attach_rest(panel, rest), captures)
+    return materialize(
+        spark, data_dir, "rotation_training_set", build,
+        report=lambda written: {"known_absentees_removed": rotation.played_rows(panel).count() - written.count()})
+
+
+def start_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start probabilities of every season but the first, each from a model of the seasons before (written stage).
+
+    The report holds log loss and Brier score beside those of the naive predictors.
+    """
+    training = rotation_training_set(spark, data_dir)
+
+    def scores(written: DataFrame) -> dict:
+        rows = start_model.compare_with_naive(written, training).collect()
+        return {f"{r['predictor']}_{score}": round(r[score], 4) for r in rows for score in ("log_loss", "brier")}
+    return materialize(spark, data_dir, "start_model_backtest", lambda: start_model.backtest(training), report=scores)

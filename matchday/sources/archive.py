@@ -6,6 +6,7 @@ column is read as a string and cast once later (``operators.cleaning``).
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,16 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv_raw(spark: SparkSession, path: str, season: str) -> DataFrame:
     """Read one season's headed CSV with every column as text, tagged with its season.
 
-    Spark's CSV reader neither trims nor treats ``NA`` as missing; both are
-    handled when the text is cast.
+    Quoted values may hold commas, line breaks and doubled quotes; a backslash
+    is a character like any other.  Files with line breaks inside values
+    cannot be split, so one task reads a whole file: deliver a large season
+    as a folder of several files.  They must share one header, and every
+    record must have its number of values, else the read fails.  Spark's
+    reader neither trims nor treats ``NA`` as missing; both are handled when
+    the text is cast.
     """
-    df = spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False)
+    df = spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, multiLine=True, quote='"', escape='"',
+                        mode="FAILFAST")
     return df.withColumn("season", F.lit(season))
 
 
@@ -52,7 +59,16 @@ def read_season_csvs(spark: SparkSession, paths_by_season: dict[str, str]) -> Da
     """Read one CSV (or folder of CSVs) per season and stack them by name.
 
     Each season is scanned on its own so that files with different header
-    layouts are never aligned by position.  An unreadable season fails the
-    read, since a missing one would change every player's id across seasons.
+    layouts are never aligned by position.  A missing or unreadable season
+    fails the read, since leaving one out would change players' ids in all
+    others.
     """
     return union_drifting([scan_csv_raw(spark, path, season) for season, path in sorted(paths_by_season.items())])
+
+
+def season_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """Files or folders directly under ``root`` by season: ``2023-24.csv`` or ``2023-24/`` holds season 2023-24."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    found = [entry.getPath() for entry in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)]
+    named = {p.toString(): re.fullmatch(r"(\d{4}-\d{2})(\.csv)?", p.getName()) for p in found}
+    return {name[1]: p for p, name in named.items() if name}

@@ -30,10 +30,13 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished write (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{SUCCESS_MARKER}")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a file or folder of the store it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
 def write_csv(df: DataFrame, path: str, compression: str | None = None, mode: str = "overwrite",
