@@ -117,4 +117,6 @@ def coerce_types(df: DataFrame) -> DataFrame:
 
 def archive_ingest(raw: DataFrame) -> DataFrame:
     """Raw text archive to the typed panel: recode and filter positions, then cast."""
+    if "position" not in raw.columns:  # the earliest seasons have none
+        raw = raw.withColumn("position", F.lit(None).cast("string"))
     return coerce_types(filter_labels(recode_labels(raw, "position"), "position"))
