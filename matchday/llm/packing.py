@@ -5,8 +5,9 @@ however large the corpus.  Over it, a configuration linear program asks how
 often each pattern (a multiset of lengths that fits a sequence) should be
 used.  Multiplicative weights solve it: a length's price falls as it gets
 covered, and a knapsack table over the prices yields the best pattern around
-every length.  The fractions are rounded down, the rest is solved again, and
-the last few pieces are placed best-fit, longest first.
+every length.  The solution is rounded to whole sequences, and the program is
+solved again for the pieces left, as long as that saves sequences over placing
+them best-fit.
 
 The resulting plan is a bounded table.  Every piece finds its sequence and
 offset from its rank among pieces of equal length, so no task sees more than
@@ -15,6 +16,9 @@ a share of one length.
 
 from __future__ import annotations
 
+import json
+import re
+import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -27,16 +31,37 @@ from pyspark.sql import functions as F
 from matchday.llm.tables import Workspace, slices
 
 SLICE_BYTES = 1 << 20
-CACHED_WORDS = 150_000
+CACHED_WORDS = 300_000
 RANKED_TOGETHER = 50_000
-PLACED_SINGLY = 200_000
+PRICINGS = 3  # knapsack tables for each solution of the program
+FEW_PLACED = 0.03
+LEAST_PREFERENCE = 0.02
+
+
+# Characters that no normalizer composes, and that Python lower-cases as tokenizers do.
+OTHER_CHARACTERS = re.compile("[^\0-\u024f\u2010-\u2027\u2030-\u205e\u20ac]")
+PLAIN_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+WORDS_A_CALL = 500
+
+
+def _own_pattern(pattern: str) -> re.Pattern:
+    """A tokenizer's split pattern for texts without ``OTHER_CHARACTERS``; re has no letter and number classes."""
+    kinds = {"L": "", "N": ""}
+    for c in map(chr, range(0x250)):
+        if unicodedata.category(c)[0] in kinds:
+            kinds[unicodedata.category(c)[0]] += c
+    return re.compile(pattern.replace(r"\p{L}", kinds["L"]).replace(r"\p{N}", kinds["N"]).replace(r"\s", "\t-\r \x85\xa0"))
 
 
 class WordEncoder:
     """Token ids of texts under a tokenizer that never joins words over white space.
 
     Words repeat far more often than texts, so each is encoded once while it
-    stays in a bounded cache.
+    stays in a bounded cache.  A tokenizer that lower-cases and then splits by
+    a pattern is not asked to do so: texts in common characters are split
+    here, and new words go to its merge rules many at a time.  The rest of the
+    texts, and all texts of other tokenizers, are cut at white space and
+    encoded word by word as they are.
     """
 
     def __init__(self, path: str):
@@ -44,17 +69,47 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.pattern = None
+        rules = json.loads(self.tokenizer.to_str())
+        steps = (rules["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        if (rules["normalizer"] or {}).get("normalizers") == PLAIN_NORMALIZERS and rules["model"].get("end_of_word_suffix") and (
+                len(steps) == 2 and steps[0]["type"] == "Split" and steps[0]["invert"] and steps[0]["behavior"] == "Removed"):
+            self.pattern = _own_pattern(steps[0]["pattern"]["Regex"])
+            self.added = [t["content"] for t in rules["added_tokens"]]
+            at_blanks = {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
+            self.merges = Tokenizer.from_str(json.dumps(rules | {
+                "normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": [at_blanks, steps[1]]}}))
+            ids = self.merges.get_vocab()
+            self.ends_word = np.zeros(max(ids.values()) + 1, bool)
+            self.ends_word[[i for token, i in ids.items() if token.endswith(rules["model"]["end_of_word_suffix"])]] = True
+
+    def _split(self, text: str) -> list[str] | None:
+        if self.pattern and not OTHER_CHARACTERS.search(text) and not any(t in text for t in self.added):
+            return self.pattern.findall(text.lower())
+        return None
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode plain words joined by blanks; each ends with a token that only ends words."""
+        for start in range(0, len(words), WORDS_A_CALL):
+            own = words[start : start + WORDS_A_CALL]
+            ids = np.array(self.merges.encode_batch_fast([" ".join(own)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            raw = ids.tobytes()
+            self.known.update(zip(own, (raw[a:b] for a, b in zip([0, *ends], ends))))
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text; a null text has none."""
-        # str.split also cuts at the separators 1C-1F, which tokenizers treat as characters.
-        rows = [(t or "").split() if not t or not any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = list(set().union(*rows).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for row in rows:
+        rows = [self._split(t or "") for t in texts]
+        self._learn(list(set().union(*filter(None, rows)).difference(self.known)))
+        for text, row in zip(texts, rows):
+            if row is None:
+                # str.split also cuts at the separators 1C-1F, which tokenizers treat as characters.
+                text = text or ""
+                row = text.split() if not any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split(" ")
+                for word in set(row).difference(self.known):
+                    self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
             yield b"".join(map(self.known.__getitem__, row))
 
 
@@ -95,88 +150,136 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         _pieces(tokenizer_path, capacity, end_id, keep_ids), schema)
 
 
-def _priced_patterns(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Knapsack table: the best total price within each room, the item that reaches it, and the best around each length."""
-    best, item = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(int(lengths[0]), capacity + 1):
-        fits = np.searchsorted(lengths, room, side="right")
-        worth = prices[:fits] + best[room - lengths[:fits]]
-        item[room] = k = worth.argmax()
-        best[room] = worth[k]
-    return best, item, prices + best[capacity - lengths]
+class Knapsack:
+    """The most valuable filling of every room with the pieces at hand, each used once at most.
 
+    Lengths come in ascending order, their copies bundled by powers of two.
+    ``last`` notes, for each room and number of bundles looked at, the last one
+    used, so any filling can be read back.  Its memory grows with the square
+    of the capacity: some 20 MB at 2048.
+    """
 
-def pack_lengths(counts: dict[int, int], capacity: int, rounds: int = 20) -> list[tuple[int, list[int]]]:
-    """Patterns ``(times used, lengths within)`` that hold exactly ``counts`` pieces of each length."""
+    def __init__(self, lengths: np.ndarray, counts: np.ndarray, capacity: int):
+        self.lengths, self.capacity = lengths, capacity
+        copies, kind, self.single = [], [], []
+        for i, (length, n) in enumerate(zip(lengths.tolist(), counts.tolist())):
+            n, bundle = min(n, capacity // length) - 1, 1
+            while n > 0:
+                copies.append(min(bundle, n))
+                kind.append(i)
+                n, bundle = n - bundle, 2 * bundle
+            # One piece of each length stands alone and last: patterns are built around it.
+            self.single.append(len(copies))
+            copies.append(1)
+            kind.append(i)
+        self.copies, self.kind = np.array(copies), np.array(kind)
+        self.rooms = self.copies * lengths[self.kind]
+        self.last = np.full((len(copies) + 1, capacity + 1), -1, np.int32)
+
+    def price(self, prices: np.ndarray) -> np.ndarray:
+        """Fill the table; returns the best worth of a sequence whose longest piece has each length."""
+        best, around = np.zeros(self.capacity + 1), np.empty(len(self.lengths))
+        for i, (room, worth, kind) in enumerate(zip(self.rooms.tolist(), (prices[self.kind] * self.copies).tolist(), self.kind.tolist())):
+            if i == self.single[kind]:
+                around[kind] = worth + best[self.capacity - room]
+            filled = best[: self.capacity + 1 - room] + worth
+            self.last[i + 1] = self.last[i]
+            np.copyto(self.last[i + 1, room:], i, where=filled >= best[room:])
+            best[room:] = np.maximum(best[room:], filled)
+        return around
+
+    def pattern(self, longest: int) -> np.ndarray:
+        """How many pieces of each length the best sequence around ``longest`` holds, as ``(kinds, copies)``."""
+        held, i, room = {longest: 1}, self.single[longest], self.capacity - int(self.lengths[longest])
+        while (i := int(self.last[i, room])) >= 0:
+            kind = int(self.kind[i])
+            held[kind] = held.get(kind, 0) + int(self.copies[i])
+            room -= int(self.rooms[i])
+        return np.array([list(held), list(held.values())])
+
+
+def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
+    """Patterns ``(times used, lengths within)`` that hold exactly ``counts`` pieces of each length.
+
+    The program is solved for the pieces that are left, its full sequences are
+    taken, and so on.  Long pieces are worth more at first, which saves the
+    short ones that fill gaps; the preference falls when few full sequences
+    remain.  After each turn the rest could also be placed best-fit; the plan
+    returned is the shortest of these, and of equal ones the latest.
+    """
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
-    plan = []
-    if left[capacity]:
-        plan.append((int(left[capacity]), [capacity]))
-        left[capacity] = 0
-    while left.any():
-        used = _round_down(_fractional(left, capacity, rounds), left)
-        plan += used
-        if not used or left.sum() < PLACED_SINGLY:
-            break
-    return plan + _best_fit(left, capacity)
-
-
-def _fractional(left: np.ndarray, capacity: int, rounds: int) -> dict[tuple[int, ...], float]:
-    """Multiplicative weights over the covering program; how often to use each pattern."""
+    plan = [(int(left[capacity]), [capacity])] if left[capacity] else []
+    left[capacity] = 0
+    shortest, preference, used = plan + _best_fit(left, capacity), 1.0, sum(n for n, _ in plan)
+    fewest = sum(n for n, _ in shortest)
+    while left.any() and preference > LEAST_PREFERENCE:
+        before = left.sum()
+        taken = _round_down(_fractional(left, capacity, preference), left, capacity)
+        plan, used = plan + taken, used + sum(n for n, _ in taken)
+        rest = _best_fit(left, capacity)
+        if (total := used + sum(n for n, _ in rest)) <= fewest:
+            fewest, shortest = total, plan + rest
+        if before - left.sum() <= FEW_PLACED * before:
+            preference /= 3
+    return shortest
+
+
+def _fractional(left: np.ndarray, capacity: int, preference: float) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """Multiplicative weights over the covering program: ``(times used, lengths, copies)`` of each pattern."""
     lengths = np.flatnonzero(left)
-    need = left[lengths].astype(float)
-    covered, uses = np.zeros(len(lengths)), {}
-    for _ in range(rounds):
+    need, size = left[lengths].astype(float), lengths / capacity
+    knapsack, covered, uses = Knapsack(lengths, left[lengths], capacity), np.zeros(len(lengths)), []
+    for _ in range(PRICINGS):
         # The room a piece takes is its base price; a length's weight falls as fewer of its pieces are left.
-        prices = lengths / capacity * (1 + 0.25 * np.exp(4 * ((1 - covered) * need / need.max() - 1)))
-        _, item, around = _priced_patterns(prices, lengths, capacity)
-        for k in np.flatnonzero((around >= 0.97 * around.max()) & (covered < 1)):
-            pattern, room = [k], capacity - lengths[k]
-            while room >= lengths[0] and item[room] >= 0:
-                pattern.append(item[room])
-                room -= lengths[item[room]]
-            kinds, times = np.unique(pattern, return_counts=True)
-            step = (np.maximum(1 - covered[kinds], 0) * need[kinds] / times).min() * 0.5
-            if step > 0:
-                covered[kinds] += step * times / need[kinds]
-                key = tuple(lengths[np.sort(pattern)].tolist())
-                uses[key] = uses.get(key, 0) + step
+        around = knapsack.price(size * (1 + preference * size + 0.02 * np.exp(4 * ((1 - covered) * need / need.max() - 1))))
+        for k in np.flatnonzero((covered < 1) & (around >= 0.97 * around.max()))[::-1].tolist():
+            if covered[k] < 1:
+                kinds, times = knapsack.pattern(k)
+                step = (np.maximum(1 - covered[kinds], 0) * need[kinds] / times).min()
+                if step > 0:
+                    covered[kinds] += step * times / need[kinds]
+                    uses.append((step, lengths[kinds], times))
     return uses
 
 
-def _round_down(uses: dict[tuple[int, ...], float], left: np.ndarray) -> list[tuple[int, list[int]]]:
+def _round_down(uses: list[tuple[float, np.ndarray, np.ndarray]], left: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
+    """Take full sequences from ``left``, those with the longest pieces first, each pattern once at least if its pieces are there."""
     taken = []
-    for pattern, times in uses.items():
-        if times >= 1:
-            kinds, each = np.unique(pattern, return_counts=True)
-            times = min(int(times), int((left[kinds] // each).min()))
+    for times, lengths, copies in sorted(uses, key=lambda use: -use[1][0]):
+        if (lengths * copies).sum() == capacity:
+            times = min(max(1, int(times)), int((left[lengths] // copies).min()))
             if times:
-                left[kinds] -= times * each
-                taken.append((times, list(pattern)))
+                left[lengths] -= times * copies
+                taken.append((times, np.repeat(lengths, copies).tolist()))
     return taken
 
 
 def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
-    """Place each piece, longest first, where it leaves the least room."""
-    open_at: list[list[list[int]]] = [[] for _ in range(capacity + 1)]
+    """Place pieces, longest first, where they leave the least room; equal sequences are filled together."""
+    open_at: list[dict[tuple[int, ...], int]] = [{} for _ in range(capacity + 1)]
     has = np.zeros(capacity + 1, bool)
+
+    def put(held: tuple[int, ...], room: int, length: int, each: int, times: int) -> None:
+        held, room = held + (length,) * each, room - each * length
+        open_at[room][held] = open_at[room].get(held, 0) + times
+        has[room] = True
     for length in np.flatnonzero(left)[::-1].tolist():
-        for _ in range(int(left[length])):
+        n = int(left[length])
+        while n:
             room = length + int(has[length:].argmax())
-            bin_ = open_at[room].pop() if has[room] else []
-            if has[room]:
-                has[room] = bool(open_at[room])
-            else:
-                room = capacity
-            bin_.append(length)
-            open_at[room - length].append(bin_)
-            has[room - length] = True
-    same: dict[tuple[int, ...], int] = {}
-    for bin_ in (b for row in open_at for b in row):
-        same[tuple(bin_)] = same.get(tuple(bin_), 0) + 1
-    return [(n, list(b)) for b, n in same.items()]
+            held, there = open_at[room].popitem() if has[room] else ((), n)
+            room = room if has[room] else capacity
+            has[room] = bool(open_at[room])
+            # A sequence takes what fits before the next one is looked at.
+            each = min(room // length, n)
+            times = min(there, n // each)
+            put(held, room, length, each, times)
+            n -= each * times
+            if held and there > times:
+                open_at[room][held], has[room] = there - times, True
+    return [(n, list(held)) for row in open_at for held, n in row.items()]
 
 
 def _places(plan: list[tuple[int, list[int]]]) -> np.ndarray:

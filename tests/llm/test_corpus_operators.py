@@ -25,6 +25,15 @@ def prose(n: int) -> list[str]:
     return RNG.choice(VOCABULARY, n).tolist()
 
 
+START = RNG.bit_generator.state
+
+
+@pytest.fixture(autouse=True)
+def own_random_numbers():
+    """Every test draws the same numbers, whichever ran before it."""
+    RNG.bit_generator.state = START
+
+
 def table(spark, texts):
     """Documents with a clashing extra column; the ids are not in order."""
     rows = [(int(i * 7 % 1009), t, i) for i, t in enumerate(texts)]
@@ -33,6 +42,7 @@ def table(spark, texts):
 
 @pytest.fixture(scope="module")
 def near_copies():
+    RNG.bit_generator.state = START
     texts = list(ODD)
     for _ in range(12):
         base = prose(120)
@@ -96,7 +106,51 @@ def test_packing_holds_every_piece_once_and_wastes_little(spark):
         assert np.concatenate(own.ids.tolist()).tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
     for _, held in pieces.sort_values("offset").groupby("sequence_id"):
         assert held.offset.tolist() == (held.length.cumsum() - held.length).tolist() and held.length.sum() <= 512
-    assert pieces.sequence_id.nunique() <= -(-pieces.length.sum() // 512) + 1
+    assert pieces.sequence_id.nunique() <= _best_fit_one_by_one(pieces.length, 512)
+
+
+def _best_fit_one_by_one(lengths, capacity) -> int:
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        fits = [r for r in rooms if r >= length]
+        if fits:
+            rooms.remove(min(fits))
+        rooms.append((min(fits) if fits else capacity) - length)
+    return len(rooms)
+
+
+@pytest.mark.parametrize("capacity, sequences", [(512, 300), (2048, 1500)])
+def test_packing_fills_sequences_that_can_be_filled(capacity, sequences):
+    # Full sequences cut at random places: the best packing is known and wastes nothing; one sequence more may be used.
+    lengths = Counter()
+    for _ in range(sequences):
+        cuts = [0, *sorted(set(RNG.integers(1, capacity, RNG.integers(0, 5)).tolist())), capacity]
+        lengths.update(b - a for a, b in zip(cuts, cuts[1:]))
+    plan = packing.pack_lengths(lengths, capacity)
+    held = Counter()
+    for times, pattern in plan:
+        assert sum(pattern) <= capacity
+        held.update({length: times * n for length, n in Counter(pattern).items()})
+    assert held == lengths and sum(times for times, _ in plan) <= sequences + 1
+
+
+def test_placing_equal_sequences_together_is_placing_them_one_by_one():
+    for _ in range(40):
+        lengths = RNG.integers(1, 100, RNG.integers(1, 200))
+        together = packing._best_fit(np.bincount(lengths, minlength=101), 100)
+        assert sum(n for n, _ in together) == _best_fit_one_by_one(lengths.tolist(), 100)
+
+
+def test_token_ids_equal_those_of_the_tokenizer_for_any_characters():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pool = list("aB1 '_-sStT.²éÀ<|>\n\t“İßǆ\x1c\x85\xa0\u0301日Σς")
+    texts = ["".join(RNG.choice(pool, 30)) for _ in range(2000)] + ["x <|endoftext|>y", "it's WE'LL 'sing", "", None]
+    tokenizer = Tokenizer.from_file(path)
+    want = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts[:300] + texts[-4:]]
+    found = list(packing.WordEncoder(path).encode(texts))
+    assert found[:300] + found[-4:] == want
 
 
 def test_plan_uses_exactly_the_given_lengths():
