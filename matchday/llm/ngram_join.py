@@ -162,16 +162,17 @@ def _search(percent: int) -> Callable:
     return run
 
 
-def _with_company(sketches: DataFrame, percent: int) -> DataFrame:
-    """Ids of the texts of which enough low shingles also occur in another of the given texts."""
-    lone = (sketches.select("doc_id", F.explode("low").alias("token"))
-            .groupBy("token").agg(F.count("*").alias("df"), F.min("doc_id").alias("doc_id"))
-            .filter("df = 1").groupBy("doc_id").agg(F.count("*").alias("lone")))
+def _with_company(rows: DataFrame, owner: str, percent: int) -> DataFrame:
+    """Owners of ``rows(owner, n, low)`` of which enough low shingles also occur with another owner."""
+    lone = (rows.select(owner, F.explode("low").alias("token"))
+            .groupBy("token").agg(F.min(owner).alias(owner), F.max(owner).alias("other"))
+            .filter(F.col(owner) == F.col("other")).groupBy(owner).agg(F.count("*").alias("lone")))
     partner = f"ceil(n * {percent} / 100)"
     shared_at_least = F.expr(f"{partner} - ceil({partner} * {percent} / 100) + 1")
+    kept = F.expr(f"least(n, 2 * (n - {partner}) + 1)")
     # Rows that repeat an id are taken together, which keeps whatever each of them needs.
-    return (sketches.groupBy("doc_id").agg(F.sum(F.size("low")).alias("kept"), F.min(shared_at_least).alias("least"))
-            .join(lone, "doc_id", "left").filter(F.col("kept") - F.coalesce("lone", F.lit(0)) >= F.col("least")).select("doc_id"))
+    return (rows.select(owner, "n").distinct().groupBy(owner).agg(F.sum(kept).alias("kept"), F.min(shared_at_least).alias("least"))
+            .join(lone, owner, "left").filter(F.col("kept") - F.coalesce("lone", F.lit(0)) >= F.col("least")).select(owner))
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80,
@@ -192,9 +193,12 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5,
 
     # Only equality reaches the threshold in sets smaller than this.
     smallest = -(-100 // (100 - percent)) - 1
-    alike = classes.filter(F.col("n") >= smallest).select(F.col("head").alias("doc_id")).distinct()
-    for turn in range(FILTER_TURNS):
-        alike = space.store(_with_company(sketches.join(alike, "doc_id"), percent), f"alike-{turn}")
+    # At first, equal sets count as one owner of their shingles; from then on one document stands for them.
+    kind = F.xxhash64("set_key", "n").alias("kind")
+    met = _with_company(sketches.filter(F.col("n") >= smallest).select(kind, "n", "low"), "kind", percent)
+    alike = space.store(classes.select(kind, F.col("head").alias("doc_id")).join(met, "kind").select("doc_id").distinct(), "alike-0")
+    for turn in range(1, FILTER_TURNS):
+        alike = space.store(_with_company(sketches.join(alike, "doc_id"), "doc_id", percent), f"alike-{turn}")
     sets = space.store(texts.join(alike, "doc_id").mapInArrow(_full_sets(words), "doc_id long, n long, tokens array<long>"),
                        "sets")
 
@@ -206,6 +210,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5,
     merged = (postings.join(lists, "token")
               .withColumn("place", F.row_number().over(shortest) + F.col("n") - common)
               .filter(F.col("place") <= spare))
+    merged = space.store(merged.select("token", "doc_id"), "short-lists")
     meeting = merged.groupBy("token").agg(F.min("doc_id").alias("b"))
     edges = merged.select("token", F.col("doc_id").alias("a")).join(meeting, "token").select("a", "b")
     families = connected_components(spark, edges, space, "families")
