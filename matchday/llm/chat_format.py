@@ -41,16 +41,15 @@ class ChatTemplate:
         """The characters that start markup; none is left in an escaped text."""
         return "".join(sorted({self.opening[0], self.closing[0]}))
 
-    def escape(self, text: str) -> str:
-        return re.sub(f"[\\\\{re.escape(self.controls())}]", lambda m: f"\\{ord(m[0]):x};", text)
+    def escape(self, text: str, also: str = "") -> str:
+        return re.sub(f"[\\\\{re.escape(self.controls() + also)}]", lambda m: f"\\{ord(m[0]):x};", text)
 
     def unescape(self, text: str) -> str:
         return re.sub(r"\\([0-9a-f]+);", lambda m: chr(int(m[1], 16)), text)
 
-    def role_of(self, opening: str) -> str:
-        """The role that an opening names."""
-        before, after = self.opening.split("{role}")
-        return self.unescape(opening[len(before) : len(opening) - len(after)])
+    def opening_of(self, role: str) -> str:
+        """The opening of a role's turn; nothing in the role's name can end it."""
+        return self.opening.format(role=self.escape(role, self.opening.partition("{role}")[2][:1]))
 
 
 def _segments(template: ChatTemplate) -> Callable:
@@ -66,7 +65,7 @@ def _segments(template: ChatTemplate) -> Callable:
                 role = role or ""
                 valid = valid and role in allowed.get(state, ())
                 state = role
-                for part, piece, loss in (("opening", template.opening.format(role=template.escape(role)), False),
+                for part, piece, loss in (("opening", template.opening_of(role), False),
                                           ("text", template.escape(text or ""), role in template.trained),
                                           ("closing", template.closing, False)):
                     rows.append((conv, position, turn_at, part, piece, loss, valid))

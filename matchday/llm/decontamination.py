@@ -27,7 +27,9 @@ from matchday.llm.shingles import mixed
 from matchday.llm.tables import slices
 
 Q = 8
-SHORTEST = 40
+# Below this many letters and digits a passage must occur without an edit, between word boundaries.
+EDITABLE = 40
+FEWEST_WORDS = 3
 SLICE_BYTES = 1 << 18
 BLOCK_CHARS = 4_000_000
 FILTER_BITS = 22
@@ -90,11 +92,11 @@ class PassageIndex:
         self.ids, self.passages = [], []
         for item, text in items:
             codes, _ = self.fold(text)
-            if len(codes) >= SHORTEST:
+            if len(codes) >= EDITABLE or len(codes) >= Q and len(text.split()) >= FEWEST_WORDS:
                 self.ids.append(item)
                 self.passages.append(codes)
         sizes = np.array([len(p) for p in self.passages], np.int64)
-        self.budget = np.minimum(sizes * percent_edits // 100, (sizes - Q) // Q)
+        self.budget = np.where(sizes < EDITABLE, 0, np.minimum(sizes * percent_edits // 100, (sizes - Q) // Q))
         self.bound = sizes + 1 - Q * (self.budget + 1)
         grams = [q_grams(p) for p in self.passages]
         flat = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
@@ -151,6 +153,9 @@ class PassageIndex:
                 if edits < found.get((item, end), (0, k + 1))[1]:
                     found[item, end] = start, edits
         for (item, end), (start, edits) in sorted(found.items()):
+            if len(self.passages[item]) < EDITABLE and (
+                    start and places[start - 1] == places[start] - 1 or end < len(places) and places[end] == places[end - 1] + 1):
+                continue
             yield self.ids[item], int(places[start]), int(places[end - 1]) + 1, edits
 
 
@@ -172,8 +177,9 @@ def benchmark_regions(docs: DataFrame, benchmark: DataFrame, percent_edits: int
     One row ``(doc_id, item_id, start, end, edits)`` per occurrence with edits
     up to ``percent_edits`` of the passage; start and end count characters of
     the original text.  Documents without a passage give no row.  Null texts
-    match nothing, nor do passages under 40 letters and digits, which chance
-    could produce.  A passage listed twice is reported for each listing.
+    match nothing.  Passages under 40 letters and digits, which chance could
+    nearly produce, count only where they occur unedited and as whole words;
+    one or two short words alone are no evidence.  A passage listed twice is reported for each listing.
     """
     items = benchmark.filter("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
     chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0

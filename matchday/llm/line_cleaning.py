@@ -43,7 +43,7 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def words(text: Column) -> Column:
     """Runs of characters other than blanks."""
-    trimmed = F.regexp_replace(text, f"^{BLANK}+|{BLANK}+$", "")
+    trimmed = F.regexp_replace(text, rf"^{BLANK}+|{BLANK}+\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"{BLANK}+", -1))
 
 

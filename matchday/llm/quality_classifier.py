@@ -172,6 +172,8 @@ def _lasso(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 400) -> tu
 
 def train_on_labels(statistics: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> RuleModel:
     """Fit on ``labels(doc_id, label)``, at most ``max_rows`` of them, picked by a hash of their id."""
-    rows = (labels.filter("label IS NOT NULL").join(statistics, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-            .select("label", *STATISTICS).toPandas().to_numpy(float))
+    # Ids are picked before their statistics are joined, so only the picked rows travel.
+    picked = labels.filter("label IS NOT NULL").select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    rows = (statistics.join(picked, "doc_id").select("doc_id", "label", *STATISTICS).toPandas()
+            .sort_values(["doc_id", "label", *STATISTICS]).drop(columns="doc_id").to_numpy(float))
     return fit_rules(rows[:, 1:], rows[:, 0])

@@ -10,6 +10,7 @@ document's count, which separate encoding would not give.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from matchday.llm.tables import slices
 
 SLICE_BYTES = 1 << 20
+LONG_BLANKS = re.compile("[\t-\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCHEMA = "doc_id long, section int, start_byte long, end_byte long, tokens long, crossing long"
 
@@ -38,6 +40,22 @@ def _encoding(path: str) -> tuple:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def encode(encoding, text: str) -> np.ndarray:
+    """Token ids of a whole text.
+
+    The pattern takes a run of blanks as one piece, but for the last one if
+    something follows.  Very long runs exceed what its matcher can trace back,
+    so their piece is cut out here and merged directly.
+    """
+    ids, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += [encoding.encode_to_numpy(text[at : run.start()], disallowed_special=()),
+                np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32)]
+        at = end
+    return np.concatenate([*ids, encoding.encode_to_numpy(text[at:], disallowed_special=())]).astype(np.int64)
+
+
 def attribute(token_ends: np.ndarray, section_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tokens allocated to each section, and how many of them cross a boundary.
 
@@ -63,7 +81,7 @@ def _count(path: str, separator: bytes) -> Callable:
                 cuts = np.cumsum([len(s) + len(separator) for s in raw.split(separator)])
                 cuts[-1] = len(raw)
                 cuts = np.unique(cuts)
-                ids = encoding.encode_to_numpy(text or "", disallowed_special=())
+                ids = encode(encoding, text or "")
                 tokens, crossing = attribute(np.cumsum(sizes[ids]), cuts) if len(raw) else (np.zeros(1, int), np.zeros(1, int))
                 for column, values in zip(columns, (np.full(len(cuts), doc), np.arange(len(cuts)), np.concatenate([[0], cuts[:-1]]), cuts, tokens, crossing)):
                     column.append(values)

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.llm.shingles import ShingleHasher
@@ -26,6 +26,8 @@ from matchday.llm.tables import slices
 
 WINDOW, STRIDE = 64, 32
 STATE, EMBED = 8, 8
+TRAINING_BYTES = 64 << 20
+SCORED_WINDOWS = 4096
 TRAINING_DOCS, STEPS, BATCH, LEAST_DOCS = 6000, 400, 128, 8
 DECAY, LEFT_OUT = 2.0, 0.4
 SLICE_BYTES = 1 << 18
@@ -221,7 +223,8 @@ class Network:
         best = np.full(len(texts), -np.inf)
         if len(windows):
             _, gates = self.inputs(table)
-            np.maximum.at(best, owner, self.forward(gates, windows))
+            for at in range(0, len(windows), SCORED_WINDOWS):
+                np.maximum.at(best, owner[at : at + SCORED_WINDOWS], self.forward(gates, windows[at : at + SCORED_WINDOWS]))
         return best
 
     def probability(self, strongest: np.ndarray) -> np.ndarray:
@@ -279,10 +282,12 @@ def train(texts: list[str | None], labels: np.ndarray, steps: int = STEPS, seed:
     return net
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) -> Network:
-    """Fit on ``labels(doc_id, label)``, at most ``max_docs`` of them, picked by a hash of their id."""
+def train_on_labels(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS, max_bytes: int = TRAINING_BYTES) -> Network:
+    """Fit on ``labels(doc_id, label)``, picked by a hash of their id: at most ``max_docs`` texts of ``max_bytes`` together."""
     picked = labels.filter("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").orderBy("doc_id").select("text", "label").toPandas()
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    so_far = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    rows = rows.withColumn("so_far", so_far).filter(F.col("so_far") <= max_bytes).orderBy("doc_id").select("text", "label").toPandas()
     return train(rows["text"].tolist(), rows["label"].to_numpy(float))
 
 
