@@ -148,17 +148,11 @@ def prior_season_start_rate(panel: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("minutes").isNotNull(), (F.col("minutes") >= START_MINUTES).cast("double"))).alias("rate"),
         F.count(F.lit(1)).alias("rows"),
     )
-    seasons = per.select("season").distinct()
-    order = seasons.select("season", F.dense_rank().over(Window.orderBy("season")).alias("_rank"))
-    ranked = per.join(order, "season")
-    prev = ranked.select(
-        (F.col("_rank") + 1).alias("_next"), F.col("player_uid").alias("_uid"),
-        F.col("rate").alias("prior_rate"), F.col("rows").alias("prior_rows"),
-    )
-    out = ranked.join(
-        prev, (ranked["_rank"] == prev["_next"]) & ranked["player_uid"].eqNullSafe(prev["_uid"]), "left"
-    )
-    return out.select("season", "player_uid", "prior_rate", "prior_rows")
+    seasons = panel.select("season").distinct().withColumn("_before", F.lag("season").over(Window.orderBy("season")))
+    career = Window.partitionBy("player_uid").orderBy("season")
+    known = per.join(seasons, "season").withColumn("_last", F.lag(F.struct("season", "rate", "rows")).over(career))
+    last = F.when(F.col("_last.season") == F.col("_before"), F.col("_last"))
+    return known.select("season", "player_uid", last["rate"].alias("prior_rate"), last["rows"].alias("prior_rows"))
 
 
 def _clip(p: F.Column) -> F.Column:

@@ -45,20 +45,22 @@ def first_landings(payloads: DataFrame) -> DataFrame:
     """Payload rows of each file's first landing; later landings of a file are ignored.
 
     The first landing time per file is a tiny table (one row per capture
-    file), read from two columns only and broadcast behind a size check, so
-    the large payload rows are filtered where they are scanned instead of
-    being shuffled.  Rows of one landing are all kept (a capture may be split
-    over rows); identical copies collapse after flattening.
+    file), read from two columns only, which Spark broadcasts below its own
+    threshold, so the payload rows are filtered where they are scanned before
+    being shuffled.  A capture may be split over several rows of one landing;
+    identical copies of a row count once.
     """
     firsts = payloads.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    return payloads.join(firsts, ["file_name", "landed_at"], "left_semi")
+    content = F.xxhash64("events", "teams", "elements")
+    return (payloads.join(firsts, ["file_name", "landed_at"], "left_semi").withColumn("_content", content)
+            .dropDuplicates(["file_name", "landed_at", "snapshot_time", "_content"]).drop("_content"))
 
 
 def flatten_snapshots(payloads: DataFrame, dedupe: bool = True, keep=()) -> DataFrame:
     """One row per (capture, player) with club short name, gameweek context and hours to deadline.
 
-    With ``dedupe`` each file counts once (its first landing) and identical
-    copies collapse; a stream does that with its own state instead.
+    With ``dedupe`` each file counts once, at its first landing (see
+    ``first_landings``); a stream does that with its own state instead.
     ``keep`` names payload columns to carry to every player row.
     """
     src = first_landings(payloads) if dedupe else payloads
@@ -84,8 +86,7 @@ def flatten_snapshots(payloads: DataFrame, dedupe: bool = True, keep=()) -> Data
         round_half_even(hours, 2).alias("hours_to_deadline"),
         *keep,
     )
-    # An identical copy of a landing gives identical rows; keep one.
-    return out.distinct() if dedupe else out
+    return out
 
 
 def snapshot_health(log: DataFrame) -> DataFrame:

@@ -33,20 +33,20 @@ def test_triage_verdicts(spark):
 def test_three_uid_forms_overrides_and_aliases(spark):
     rows = [
         # k collides in 2020-21 and is separated by position: suffixed in every season.
-        ("2020-21", 1, "n", "ben_davies", "Spurs", "DEF", 1, 1, 9), ("2020-21", 2, "n", "ben_davies", "Reds", "MID", 1, 1, 9),
-        ("2021-22", 3, "n", "ben_davies", "Spurs", "DEF", 1, 1, 9),
+        ("2020-21", 1, "n", "abo_dervan", "Spurs", "DEF", 1, 1, 9), ("2020-21", 2, "n", "abo_dervan", "Reds", "MID", 1, 1, 9),
+        ("2021-22", 3, "n", "abo_dervan", "Spurs", "DEF", 1, 1, 9),
         # j collides with the same position: club goes into the suffix as well.
-        ("2021-22", 4, "n", "jo_kim", "Spurs", "FWD", 1, 1, 9), ("2021-22", 5, "n", "jo_kim", "Man Utd", "FWD", 1, 1, 9),
+        ("2021-22", 4, "n", "ula_tem", "Spurs", "FWD", 1, 1, 9), ("2021-22", 5, "n", "ula_tem", "Man Utd", "FWD", 1, 1, 9),
         ("2021-22", 6, "n", "solo_player", None, None, 1, 1, 9),
-        ("2021-22", 7, "n", "fin_stevens", "X", "DEF", 1, 1, 9),
+        ("2021-22", 7, "n", "wim_starrel", "X", "DEF", 1, 1, 9),
     ]
     roster = spark.createDataFrame(rows, ROSTER)
     overrides = spark.createDataFrame([("2021-22", 6, "solo_override")], "season string, element bigint, player_uid string")
-    aliases = spark.createDataFrame([("fin_stevens", "finley_stevens")], "variant string, canonical string")
+    aliases = spark.createDataFrame([("wim_starrel", "wimmer_starrel")], "variant string, canonical string")
     pm = {r.element: r.player_uid for r in identity.player_identity(roster, overrides, aliases).collect()}
-    assert pm[1] == "ben_davies__def" and pm[2] == "ben_davies__mid" and pm[3] == "ben_davies__def"
-    assert pm[4] == "jo_kim__fwd__spurs" and pm[5] == "jo_kim__fwd__manutd"
-    assert pm[6] == "solo_override" and pm[7] == "finley_stevens"
+    assert pm[1] == "abo_dervan__def" and pm[2] == "abo_dervan__mid" and pm[3] == "abo_dervan__def"
+    assert pm[4] == "ula_tem__fwd__spurs" and pm[5] == "ula_tem__fwd__manutd"
+    assert pm[6] == "solo_override" and pm[7] == "wimmer_starrel"
     assert identity.identity_violations(identity.player_identity(roster, overrides, aliases)).count() == 0
 
 

@@ -45,18 +45,18 @@ def test_kickoff_layouts_read_as_utc(spark):
 
 def test_name_key_laws(spark):
     # Made-up names for the test: case, accents, order, spacing and id suffix must not change the key.
-    names = ["Martin Ødegaard", "ODEGAARD  Martin", "martin_odegaard_123", " Martin   Ødegaard ", "Ødegaard Martin"]
+    names = ["Jørn Ødervik", "ODERVIK  Jorn", "jorn_odervik_123", " Jørn   Ødervik ", "Ødervik Jørn"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     keys = {r.k for r in df.select(name_key("n").alias("k")).collect()}
-    assert keys == {"martin_odegaard"}
+    assert keys == {"jorn_odervik"}
 
 
 def test_special_latin_letters_and_non_latin(spark):
-    df = spark.createDataFrame([("Łukasz Straße",), ("Æsir Œuvre Þór",), ("Heung-min Son",), ("孫興慜",)], "n string")
+    df = spark.createDataFrame([("Łukasz Straße",), ("Æsir Œuvre Þór",), ("Baek-ho Rim",), ("林白虎",)], "n string")
     rows = df.select(clean_name("n").alias("c"), name_key("n").alias("k")).collect()
     assert rows[0].c == "lukasz strasse"
     assert rows[1].c == "aesir oeuvre thor"
-    assert rows[2].k == "heung_min_son"
+    assert rows[2].k == "baek_ho_rim"
     assert rows[3].c == "" and rows[3].k == ""
 
 
