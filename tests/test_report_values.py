@@ -108,7 +108,8 @@ def test_leakage_reports(spark):
     timing = leakage.snapshot_timing(leakage.gameweek_first_values(panel.withColumn("selected", F.lit(None).cast("int"))))
     assert _rows(timing.select("column", "pairs", "cor_this", "cor_next", "verdict")) == {
         ("value", 3, 1.0, 0.011, "post_hoc"), ("selected", 0, None, None, "post_hoc")}
-    assert _rows(leakage.forecast_by_outcome(panel).select("played", "rows", "mean_xp", "pct_zero")) == {(True, 1, 5.0, 0.0), (False, 3, 5.5 / 3, 100 / 3)}
+    assert _rows(leakage.forecast_by_outcome(panel).select("played", "rows", F.round("mean_xp", 3), F.round("pct_zero", 3))) == {
+        (True, 1, 5.0, 0.0), (False, 3, 1.833, 33.333)}
     # Only gameweek 2 follows an hour on the pitch among rows with a forecast.
     assert leakage.surprise_absence_audit(panel).first().asDict() == {"rows": 1, "mean_xp": 0.0, "pct_zero": 100.0, "pct_above_4": 0.0}
 
