@@ -6,13 +6,11 @@ ordered by kickoff then fixture and end one row before the current one.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.operators.grain import player_order
-from matchday.operators.leakage import COLUMN_ROLES, DEAD_COLUMNS, classify_columns
+from matchday.operators.leakage import DEAD_COLUMNS, classify_columns
 
 START_MINUTES = 60
 BROKEN_LABEL_LIMIT = 20

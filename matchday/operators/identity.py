@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions.names import clean_name, key_of_clean, slug
-from matchday.operators.grain import player_order
 
 SEP = "__"
 

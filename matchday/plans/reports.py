@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from matchday.operators import availability, calendars, cleaning, features, grain, identity, leakage, profiling, snapshots
 from matchday.plans import stages
-from matchday.plans.checks import fail_on_rows
 from matchday.runtime import shared_root
 
 PANEL_KEY = ["season", "element", "fixture"]

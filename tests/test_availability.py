@@ -6,8 +6,6 @@ import datetime as dt
 import random
 from collections import defaultdict
 
-import pytest
-
 from matchday.operators import availability
 
 LOG = ("season string, element bigint, snapshot_time timestamp, status string, current_gw int, minutes int, starts int, total_points int")

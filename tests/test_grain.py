@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from matchday.operators import grain
 
 SCHEMA = "season string, element int, fixture int, gw int, minutes int, kickoff_time timestamp, total_points int, value int, team string"
