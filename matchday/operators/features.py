@@ -158,14 +158,18 @@ def _clip(p: F.Column) -> F.Column:
     return F.least(F.greatest(p, F.lit(lo)), F.lit(hi))
 
 
-def score_predictors(rows: DataFrame, outcome: F.Column, predictors: dict[str, F.Column], keys=()) -> DataFrame:
-    """Log loss and Brier score of each predictor of a 0/1 outcome, clipped to ``PROB_CLIP``, per ``keys``."""
+def score_predictors(rows: DataFrame, outcome: F.Column, predictors: dict[str, F.Column], keys=(), also=()) -> DataFrame:
+    """Log loss and Brier score of each predictor of a 0/1 outcome, clipped to ``PROB_CLIP``, per ``keys``.
+
+    ``also`` holds further aggregates, in which ``y`` is the outcome.
+    """
     pairs = [F.struct(F.lit(name).alias("predictor"), _clip(p.cast("double")).alias("p")) for name, p in predictors.items()]
     long = rows.select(*keys, outcome.cast("double").alias("y"), F.inline(F.array(*pairs)))
     return long.groupBy(*keys, "predictor").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(-(F.col("y") * F.log(F.col("p")) + (1 - F.col("y")) * F.log(1 - F.col("p")))).alias("log_loss"),
         F.avg((F.col("p") - F.col("y")) ** 2).alias("brier"),
+        *also,
     )
 
 

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchday.operators import availability, calendars, cleaning, features, grain, identity, leakage, profiling, snapshots
+from matchday.operators import availability, calendars, cleaning, clubs, features, grain, identity, leakage, profiling, snapshots, start_model
 from matchday.plans import stages
 from matchday.runtime import shared_root
 
@@ -192,6 +192,11 @@ def lineup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.lineup_changes(panel, stages.club_rest(spark, data_dir, strict=False))
 
 
+def club_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel row with its club found from the other side's rows, and the club's rest between league matches."""
+    return clubs.recover_clubs(stages.fixture_panel(spark, data_dir))
+
+
 # ---- identity ----
 
 def player_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,6 +254,11 @@ def split_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.split_careers(stages.player_map(spark, data_dir))
 
 
+def season_start_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players of a new season's feed linked to their careers, before the archive has a row of that season."""
+    return stages.season_start_identity(spark, data_dir)
+
+
 # ---- targets and point-in-time features ----
 
 def label_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,6 +321,17 @@ def start_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.start_model_backtest(spark, data_dir)
 
 
+def start_model_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the start model beats naive predictors also for players just back from an absence and doubtful ones."""
+    captures = snapshots.last_before_deadline(stages.snapshot_log(spark, data_dir))
+    return start_model.compare_segments(stages.start_model_backtest(spark, data_dir), stages.rotation_training_set(spark, data_dir), captures)
+
+
+def next_gameweek_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who will start in the coming gameweek, from the latest feed and everything played before."""
+    return stages.next_gameweek_forecast(spark, data_dir)
+
+
 # ---- leakage ----
 
 def outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,6 +413,11 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.feed_reconciliation(stages.snapshot_log(spark, data_dir), stages.fixture_panel(spark, data_dir))
 
 
+def return_date_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return dates announced in the news against the day the player was available again."""
+    return availability.return_date_accuracy(stages.snapshot_log(spark, data_dir))
+
+
 # ---- jobs that write files ----
 
 def _work_dir(spark: SparkSession, out_dir: str | None, prefix: str) -> str:
@@ -474,6 +500,19 @@ def snapshot_log_append(spark: SparkSession, data_dir: str, out_dir: str | None
     return append_all_weeks(stages.payloads(spark, data_dir), _work_dir(spark, out_dir, "snapshot-log"))
 
 
+def availability_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What the feed said about each player and for how long, brought up to date by arrival day.
+
+    The landed states are written once, by arrival day, so that each day reads its own.
+    """
+    from matchday.sources import availability_history as history
+    from matchday.sources.export import read_stage, write_stage
+    folder, landed = _work_dir(spark, out_dir, "availability-history"), _work_dir(spark, None, "arrivals")
+    write_stage(history.arrivals(stages.payloads(spark, data_dir)).hint("rebalance", history.ARRIVED), landed, (history.ARRIVED,))
+    history.add_all_days(read_stage(spark, landed), folder)
+    return history.read_history(spark, folder)
+
+
 def stage_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   stop_after: str = "club_rest_build") -> DataFrame:
     """Stop the staged archive job after a stage, restart it, and report rows per stage."""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchday.operators import calendars, cleaning, features, grain, identity, rotation, snapshots, start_model
+from matchday.operators import calendars, cleaning, features, grain, identity, rotation, season_start, snapshots, start_model
 from matchday.plans.checks import DataLawError
 from matchday.runtime import shared_root
 from matchday.sources import archive as src
@@ -350,3 +350,23 @@ def start_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = start_model.compare_with_naive(written, training).collect()
         return {f"{r['predictor']}_{score}": round(r[score], 4) for r in rows for score in ("log_loss", "brier")}
     return materialize(spark, data_dir, "start_model_backtest", lambda: start_model.backtest(training), report=scores)
+
+
+def next_gameweek_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start probabilities for the gameweek that the newest capture looks ahead to."""
+    captures = snapshots.last_before_deadline(snapshot_log(spark, data_dir))
+    season, gw = start_model.coming_gameweek(captures) or ("", 0)
+    return start_model.forecast(rotation_training_set(spark, data_dir), identified_panel(spark, data_dir), captures, season, gw)
+
+
+def season_start_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players of the feed's last season linked to careers that the archive's earlier seasons hold.
+
+    A roster row depends on its own season alone, so identities of the earlier
+    seasons come from their part of the stored roster.
+    """
+    log = snapshot_log(spark, data_dir)
+    season = log.agg(F.max("season")).first()[0] or ""
+    earlier = season_roster(spark, data_dir).filter(F.col("season") < season)
+    careers = identity.player_identity(earlier, overrides(spark, data_dir), aliases(spark, data_dir))
+    return season_start.link_new_season(log, careers, season).select(*season_start.LINK_COLUMNS)

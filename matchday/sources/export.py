@@ -39,6 +39,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in the folder ``path``; none if it does not exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in store.listStatus(hpath)] if store.exists(hpath) else []
+
+
 def write_csv(df: DataFrame, path: str, compression: str | None = None, mode: str = "overwrite",
               partition_by=()) -> None:
     """Headed CSV with ``NA`` for nulls and ISO timestamps carrying their offset."""
