@@ -90,3 +90,27 @@ def test_calibration_counts_player_gameweeks_once(spark):
 def test_empty_tables(spark):
     log, panel = spark.createDataFrame([], LOG), spark.createDataFrame([], PANEL)
     assert availability.absence_spells(log, panel).count() == availability.feed_reconciliation(log, panel).count() == 0
+
+
+def test_dates_that_news_announces(spark):
+    cases = [
+        ("Knock - Expected back 12 Oct", "2025-10-01", "2025-10-12"), ("suspended UNTIL 3 jan", "2025-12-20", "2026-01-03"),
+        ("Expected back 28 Dec", "2026-01-02", "2025-12-28"), ("Expected back 2 Jul", "2025-12-31", "2025-07-02"),
+        ("Expected back 29 Feb", "2025-08-01", "2024-02-29"), ("Expected back 29 Feb", "2026-03-01", "2028-02-29"),
+        ("Expected back 31 Feb. Suspended until 3 Jan", "2025-12-20", None), ("Expected back soon. Suspended until 3 Jan", "2025-12-20", "2026-01-03"),
+        ("Expected back 1 January", "2025-12-20", None), ("Expected back  1 Jan", "2025-12-20", None), ("Expected back 123 Jan", "2025-12-20", None),
+        ("Expected back 00 Jan", "2025-12-20", None), ("", "2025-12-20", None), (None, "2025-12-20", None),
+    ]
+    rows = [(i, news, dt.datetime.fromisoformat(f"{taken}T23:30")) for i, (news, taken, _) in enumerate(cases)]
+    found = spark.createDataFrame(rows, "i int, news string, snapshot_time timestamp").select("i", availability.announced_return().alias("date")).collect()
+    assert {r.i: r.date and r.date.isoformat() for r in found} == {i: date for i, (_, _, date) in enumerate(cases)}
+
+
+def test_announced_returns_against_the_real_ones(spark):
+    said = lambda day: f"Expected back {day} Aug"
+    states = [("d", said(5)), ("d", "Knock"), ("i", said(9)), ("i", said(9)), ("d", said(5)), ("a", said(20)), ("i", ""), ("a", ""), ("s", "Suspended until 12 Aug")]
+    log = [(SEASON, 1, _day(i), status, news) for i, (status, news) in enumerate(states)] + [(SEASON, 2, _day(0), "a", "")]
+    found = availability.return_date_accuracy(spark.createDataFrame(log, "season string, element bigint, snapshot_time timestamp, status string, news string"))
+    date = lambda day: dt.date(2025, 8, day)
+    assert sorted(tuple(r)[2:] for r in found.collect()) == [
+        (_day(0), date(5), date(5), 2, date(6), 1), (_day(8), date(12), date(12), 0, None, None)]
