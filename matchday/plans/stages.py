@@ -12,6 +12,7 @@ is built from the feed captures on its own.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 
@@ -24,6 +25,7 @@ from matchday.plans.checks import DataLawError
 from matchday.runtime import shared_root
 from matchday.sources import archive as src
 from matchday.sources import export
+from matchday.sources import snapshot_log as feed_log
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +65,6 @@ def input_fingerprint(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -
     folder, partitions included, are listed and hashed by Spark without being
     read.  Added, removed or replaced files change the result.
     """
-    import hashlib
-
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     h = hashlib.sha1(data_dir.rstrip("/").encode())
@@ -83,7 +83,6 @@ def input_fingerprint(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -
 
 def code_fingerprint() -> str:
     """Short hash of this package's source, so new code never reuses old stage tables."""
-    import hashlib
     import pathlib
 
     global _CODE_FP
@@ -317,11 +316,25 @@ def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (capture, player), each landed file counted once (written, by capture date)."""
-    return materialize(
-        spark, data_dir, "snapshot_flatten", lambda: snapshots.flatten_snapshots(payloads(spark, data_dir)),
-        partition_by=("snapshot_date",),
-    )
+    """One row per (capture, player), each landed file counted once (written, by capture date).
+
+    One log serves a data folder for good: when captures were added, only
+    those are flattened and appended.  A note kept for each state of the
+    payload table says which log holds it.  A log is told apart by its first
+    capture's content as well, and a table that lost files gets a new one.
+    Only one job at a time may add captures.
+    """
+    landed = payloads(spark, data_dir)
+    note = f"{stage_dir(spark, data_dir, 'snapshot_flatten')}.log"
+    if not export.is_complete(spark, note):
+        first = landed.agg(F.min("landed_at")).first()[0]
+        content = landed.filter(F.col("landed_at") == F.lit(first)).agg(F.sum(F.xxhash64(*landed.columns).cast("decimal(38,0)"))).first()[0]
+        folder = f"{shared_root(spark)}/matchday/logs/{hashlib.sha1(f'{data_dir}|{content}'.encode()).hexdigest()[:16]}-{code_fingerprint()}"
+        if not feed_log.append_new(landed, folder):
+            folder = f"{folder}-{input_fingerprint(spark, data_dir, (SNAPSHOT_PAYLOADS,))}"
+            feed_log.append_new(landed, folder)
+        _write_text(spark, folder, note)
+    return feed_log.read_log(spark, spark.read.text(note).first()[0], snapshots.flatten_snapshots(landed).schema)
 
 
 # ---- what is known before each gameweek ----

@@ -22,6 +22,7 @@ from matchday.operators.snapshots import flatten_snapshots
 from matchday.sources import export
 
 DATE = "snapshot_date"
+LEDGER = "file_name string, week date"
 
 
 def landing_week(landed_at: str = "landed_at") -> F.Column:
@@ -34,8 +35,42 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if export.exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def read_log(spark: SparkSession, folder: str) -> DataFrame:
-    return export.read_stage(spark, f"{folder}/rows")
+def read_log(spark: SparkSession, folder: str, schema=None) -> DataFrame:
+    """The log in ``folder``; with the rows' schema also if it has none yet, and with columns in that order."""
+    if schema is None:
+        return export.read_stage(spark, f"{folder}/rows")
+    return _read(spark, f"{folder}/rows", schema).select(*schema.names)
+
+
+def _add_rows(captures: DataFrame, rows_dir: str) -> None:
+    """Append the players of ``captures`` that the log lacks, reading only the partitions of their dates."""
+    rows = flatten_snapshots(captures)
+    dates = [r[0] for r in captures.select(utc_date("snapshot_time")).distinct().collect()]
+    if export.exists(captures.sparkSession, rows_dir):
+        here = _read(captures.sparkSession, rows_dir, rows.schema).filter(F.col(DATE).isin(dates)).select("snapshot_time", "element")
+        same = rows["snapshot_time"].eqNullSafe(here["snapshot_time"]) & rows["element"].eqNullSafe(here["element"])
+        rows = rows.join(here, same, "left_anti")
+    if dates:
+        rows.hint("rebalance", DATE).write.mode("append").partitionBy(DATE).parquet(rows_dir)
+
+
+def append_new(payloads: DataFrame, folder: str) -> bool:
+    """Append all capture files that the log in ``folder`` doesn't know yet, in one go.
+
+    Only their payloads are flattened.  Nothing is appended, and the result is
+    false, if a file that the log holds is missing from ``payloads``: the log
+    then belongs to other captures.
+    """
+    spark = payloads.sparkSession
+    rows_dir, ledger_dir = f"{folder.rstrip('/')}/rows", f"{folder.rstrip('/')}/files"
+    known = _read(spark, ledger_dir, LEDGER).select("file_name").distinct()
+    if not known.join(payloads, "file_name", "left_anti").isEmpty():
+        return False
+    new = payloads.join(known, "file_name", "left_anti")
+    files = new.groupBy("file_name").agg(F.min(landing_week()).alias("week"))
+    _add_rows(new, rows_dir)
+    files.coalesce(1).write.mode("append").parquet(ledger_dir)
+    return True
 
 
 def append_week(payloads: DataFrame, folder: str, week: dt.date) -> dict:
@@ -49,25 +84,18 @@ def append_week(payloads: DataFrame, folder: str, week: dt.date) -> dict:
     # The plain range, a day wider than any time zone needs, lets the scan skip other weeks.
     near = F.col("landed_at").between(week - dt.timedelta(days=1), week + dt.timedelta(days=8))
     landed = payloads.filter(near & (landing_week() == F.lit(week)))
-    ledger = _read(spark, ledger_dir, "file_name string, week date")
+    ledger = _read(spark, ledger_dir, LEDGER)
     files = landed.select("file_name").distinct().join(ledger.groupBy("file_name").agg(F.min("week").alias("first_week")), "file_name", "left")
     is_new = F.coalesce(F.col("first_week") >= F.lit(week), F.lit(True))
     new = files.filter(is_new)
     captures = landed.join(new, "file_name", "left_semi")
-    rows = flatten_snapshots(captures)
-
-    dates = [r[0] for r in captures.select(utc_date("snapshot_time")).distinct().collect()]
-    held = _read(spark, rows_dir, rows.schema)
-    before = held.count()
-    here = held.filter(F.col(DATE).isin(dates)).select("snapshot_time", "element").withColumn("_held", F.lit(True))
-    same = rows["snapshot_time"].eqNullSafe(here["snapshot_time"]) & rows["element"].eqNullSafe(here["element"])
-    fresh = rows.join(here, same, "left_anti")
-    if dates:
-        fresh.hint("rebalance", DATE).write.mode("append").partitionBy(DATE).parquet(rows_dir)
+    schema = flatten_snapshots(captures).schema
+    before = _read(spark, rows_dir, schema).count()
+    _add_rows(captures, rows_dir)
     counts = files.agg(F.count("*").alias("landed"), F.count_if(is_new).alias("new")).first()
     unknown = files.filter("first_week IS NULL").select("file_name", F.lit(week).alias("week"))
     unknown.coalesce(1).write.mode("append").parquet(ledger_dir)
-    after = _read(spark, rows_dir, rows.schema).count()
+    after = _read(spark, rows_dir, schema).count()
     return {"week": week, "files_landed": counts["landed"], "files_new": counts["new"], "rows_added": after - before, "log_rows": after}
 
 

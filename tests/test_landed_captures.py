@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from test_feed import PAYLOAD, el, events
 
 from matchday.operators import snapshots
+from matchday.plans import stages
 from matchday.sources import snapshot_log
 from matchday.streaming import feed, health
 
@@ -83,3 +84,28 @@ def test_health_follows_the_landings_across_batches_and_restarts(spark, payloads
         seen = now
     assert seen == _expected(payloads) and os.path.isdir(state)
     assert seen[_at(3)][-1] and not seen[_at(8.5)][-1]
+
+
+def test_the_stored_log_grows_by_new_captures_only(spark, payloads, tmp_path):
+    data = str(tmp_path / "data")
+    table = f"{data}/snapshot_payloads.parquet"
+
+    def log_matches_all_captures() -> dict:
+        log, whole = stages.snapshot_log(spark, data), snapshots.flatten_snapshots(spark.read.parquet(table))
+        assert log.schema == whole.schema and log.exceptAll(whole).count() == whole.exceptAll(log).count() == 0
+        return {f: os.stat(f.removeprefix("file://")).st_mtime_ns for f in log.inputFiles()}
+    early = F.col("landed_at") < _at(7)
+    payloads.filter(early).write.parquet(table)
+    first = log_matches_all_captures()
+    assert first == log_matches_all_captures()
+    payloads.filter(~early).write.mode("append").parquet(table)
+    grown = log_matches_all_captures()
+    assert first.items() < grown.items()
+    # Without its files of the first days the table is another one.
+    payloads.filter(~early).write.mode("overwrite").parquet(table)
+    assert not set(log_matches_all_captures()) & set(grown)
+
+
+def test_a_log_without_captures_has_no_rows(spark, payloads, tmp_path):
+    payloads.limit(0).write.parquet(f"{tmp_path}/snapshot_payloads.parquet")
+    assert stages.snapshot_log(spark, str(tmp_path)).count() == 0
