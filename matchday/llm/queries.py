@@ -63,11 +63,14 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ngram_join.near_duplicate_groups(spark, _read(spark, sf_dir, "documents"), words=3, percent=90)
 
 
-def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Secrets in every document, from a first scan into a new ledger."""
-    space = Workspace(spark, "secrets")
+def secret_findings(spark: SparkSession, sf_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Secrets in every document.
+
+    Texts that the ledger in ``ledger_dir`` already holds are not scanned
+    again; without one, all are scanned into a new ledger.
+    """
     versions = _read(spark, sf_dir, "documents").select(F.col("doc_id").alias("version"), F.col("text").alias("content"))
-    found = secret_scan.scan_versions(spark, versions, f"{space.root}/ledger")
+    found = secret_scan.scan_versions(spark, versions, ledger_dir or f"{Workspace(spark, 'secrets').root}/ledger")
 
     def listed(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
