@@ -2,7 +2,8 @@
 
 Every line is judged by itself: does it end like a sentence, is it navigation,
 is it boilerplate?  Lines that fail are removed.  A document that loses too
-much of its text this way is rejected as a whole.  Document-wide counts that
+much of its text this way is rejected as a whole.  Several short lines in a
+row that end like no sentence are a menu, whatever their words.  Document-wide counts that
 any method needs (words, symbols, repeated lines and word triples) are
 computed beside it.
 
@@ -14,12 +15,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "[\\x20\\x09-\\x0D]"
 SYMBOLS = "[#*$%&|<>]"
+# The last character other than blanks is a letter or digit.
+OPEN_END = rf"[\p{{L}}\p{{N}}]{BLANK}*\z"
 
 
 @dataclass(frozen=True)
@@ -30,6 +35,8 @@ class LineRules:
     separators: str = "[|>»·]"
     most_marks_percent: int = 4
     longest_unpunctuated: int = 200
+    menu_run: int = 4
+    longest_menu_line: int = 29
     menu_lines: tuple[str, ...] = ("home", "menu", "login", "sign in", "next", "previous", "back to top", "read more", "share")
     boilerplate_starts: tuple[str, ...] = ("licensed under", "copyright", "all rights reserved", "terms of", "privacy policy",
                                            "this site uses cookies", "please enable javascript")
@@ -87,16 +94,36 @@ def line_fails(line: Column, rules: LineRules) -> Column:
     allowed = size * rules.most_marks_percent
     punctuation = (100 * marks(line, rules.decoration) > allowed) | (
         (size > rules.longest_unpunctuated) & ~line.rlike("[.!?,;:。！？]"))
-    navigation = (100 * marks(line, rules.separators) > allowed) | ((size < 30) & low.isin(*rules.menu_lines))
+    navigation = (100 * marks(line, rules.separators) > allowed) | ((size <= rules.longest_menu_line) & low.isin(*rules.menu_lines))
     boilerplate = F.lit(False)
     for start in rules.boilerplate_starts:
         boilerplate = boilerplate | low.startswith(start)
     return punctuation | navigation | ((size < rules.longest_unpunctuated) & boilerplate)
 
 
+def without_menus(lines: Column, rules: LineRules) -> Column:
+    """The lines less every run of at least ``menu_run`` short lines without an end mark; a blank line ends a run.
+
+    ``lines`` must be bound.
+    """
+    def holds(flags: Column, i: Column) -> Column:
+        return F.coalesce(F.get(flags, i), F.lit(False))
+
+    def whole_run(flags: Column) -> Column:
+        """For every line, whether a full run starts there."""
+        return F.transform(flags, lambda open_line, i: reduce(and_, (holds(flags, i + k) for k in range(1, rules.menu_run)), open_line))
+
+    def outside(starts: Column) -> Column:
+        return F.filter(lines, lambda _, i: ~reduce(or_, (holds(starts, i - k) for k in range(rules.menu_run))))
+    is_open = F.transform(lines, lambda x: (F.char_length(x) <= rules.longest_menu_line) & x.rlike(OPEN_END))
+    # Few texts have so many open lines at all.
+    return bound(is_open, lambda flags: F.when(F.size(F.filter(flags, lambda x: x)) < rules.menu_run, lines)
+                 .otherwise(bound(whole_run(flags), outside)))
+
+
 def cleaned(text: Column, rules: LineRules = LineRules()) -> Column:
     """The text without its failing lines; null becomes empty."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
+    lines = bound(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda x: without_menus(x, rules))
     return F.array_join(F.filter(lines, lambda x: ~line_fails(x, rules)), "\n")
 
 

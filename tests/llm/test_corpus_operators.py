@@ -190,6 +190,21 @@ def test_secrets_are_scanned_once_and_reach_every_version(spark, tmp_path):
     assert spark.read.parquet(ledger).filter("blob <> ''").count() == len({t or "" for t in texts})
 
 
+def test_runs_of_short_open_lines_are_menus(spark):
+    body = "A sentence that ends as it should."
+    menu = ["Products", "Our team ", "Careers 2024", "Find a shop"]
+    cases = {
+        "\n".join([body, *menu, body]): f"{body}\n{body}",
+        "\n".join([*menu[:3], body]): "\n".join([*menu[:3], body]),  # too few for a menu
+        "\n".join([*menu[:2], "", *menu[2:], body]): "\n".join([*menu[:2], "", *menu[2:], body]),
+        "\n".join([*menu[:2], "It rained.", *menu[2:]]): "\n".join([*menu[:2], "It rained.", *menu[2:]]),
+        "\n".join([body, *menu, *menu[:3]]): body,
+        "\n".join([*(["Shop"] * 200_000), body]): body,
+    }
+    found = {r.text: r.clean for r in table(spark, list(cases)).select("text", line_cleaning.cleaned(F.col("text")).alias("clean")).collect()}
+    assert found == cases
+
+
 def test_line_cleaning_counts_match_a_plain_count(spark):
     texts = [*ODD, "a b c a b c", "a a a a", "x y\nx y\n \n \nz", "good line here.\nx | y | z | w | v\n" + "fine words. " * 20]
     for r in line_cleaning.clean_documents(table(spark, texts)).collect():
