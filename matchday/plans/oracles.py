@@ -394,7 +394,7 @@ ctx AS (
   FROM captures
 ),
 log AS (
-  SELECT DISTINCT e.id AS element, e.status, e.chance_of_playing_next_round, e.news, snapshot_time, next_gw,
+  SELECT DISTINCT e.id AS element, e.status, e.chance_of_playing_next_round, e.news, e.team AS team_id, snapshot_time, next_gw,
     CASE WHEN month(timezone('UTC', snapshot_time)) >= 7
       THEN CAST(year(timezone('UTC', snapshot_time)) AS VARCHAR) || '-' || lpad(CAST((year(timezone('UTC', snapshot_time)) + 1) % 100 AS VARCHAR), 2, '0')
       ELSE CAST(year(timezone('UTC', snapshot_time)) - 1 AS VARCHAR) || '-' || lpad(CAST(year(timezone('UTC', snapshot_time)) % 100 AS VARCHAR), 2, '0') END AS season,
@@ -437,6 +437,41 @@ SELECT snapshot_time, element, next_gw, chance, prev_chance, chance - prev_chanc
 FROM w
 """
 
+AVAILABILITY_HISTORY_SQL = f"""
+WITH {_LOG_CTE},
+marked AS (
+  SELECT *, lead(snapshot_time) OVER w AS next_time,
+    row_number() OVER w - row_number() OVER (PARTITION BY season, element, status, chance_of_playing_next_round, news, team_id
+      ORDER BY snapshot_time) AS island
+  FROM log WINDOW w AS (PARTITION BY season, element ORDER BY snapshot_time)
+)
+SELECT season, element, min(snapshot_time) AS valid_from,
+  CASE WHEN count(next_time) = count(*) THEN max(next_time) END AS valid_to, count(*) AS captures,
+  status, chance_of_playing_next_round, news, team_id
+FROM marked GROUP BY season, element, status, chance_of_playing_next_round, news, team_id, island
+"""
+
+CLUB_RECOVERY_SQL = f"""
+WITH {PANEL_CTE},
+named AS (
+  SELECT season, fixture, was_home, opponent_team, count(*) AS n FROM panel
+  WHERE opponent_team IS NOT NULL GROUP BY ALL
+),
+numbers AS (
+  SELECT season, fixture, NOT was_home AS was_home, opponent_team AS club_id FROM named WHERE was_home IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY season, fixture, was_home ORDER BY n DESC, opponent_team) = 1
+),
+numbered AS (SELECT p.*, n.club_id, CAST(kickoff_time AS DATE) AS day FROM panel p LEFT JOIN numbers n USING (season, fixture, was_home)),
+teams AS (
+  SELECT season, club_id, team FROM numbered WHERE team IS NOT NULL AND club_id IS NOT NULL GROUP BY season, club_id, team
+  QUALIFY row_number() OVER (PARTITION BY season, club_id ORDER BY count(*) DESC, team) = 1
+),
+days AS (SELECT DISTINCT season, club_id, day FROM numbered WHERE club_id IS NOT NULL AND day IS NOT NULL)
+SELECT season, element, fixture, club_id, coalesce(r.team, t.team) AS club,
+  CAST(day - (SELECT max(d.day) FROM days d WHERE d.season = r.season AND d.club_id = r.club_id AND d.day < r.day) AS INTEGER) AS league_rest
+FROM numbered r LEFT JOIN teams t USING (season, club_id)
+"""
+
 # Report name -> SQL stating its result.
 ORACLE_SQL = {
     "ingest_summary": INGEST_SUMMARY_SQL,
@@ -467,4 +502,6 @@ ORACLE_SQL = {
     "snapshot_health": SNAPSHOT_HEALTH_SQL,
     "last_capture_before_deadline": LAST_CAPTURE_BEFORE_DEADLINE_SQL,
     "availability_change": AVAILABILITY_CHANGE_SQL,
+    "availability_history": AVAILABILITY_HISTORY_SQL,
+    "club_recovery": CLUB_RECOVERY_SQL,
 }
