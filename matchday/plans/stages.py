@@ -318,8 +318,8 @@ def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (capture, player), each landed file counted once (written, by capture date).
 
-    One log serves a data folder for good: when captures were added, only
-    those are flattened and appended.  A note kept for each state of the
+    One log serves a data folder until the library's code changes: when
+    captures were added, only those are flattened and appended.  A note kept for each state of the
     payload table says which log holds it.  A log is told apart by its first
     capture's content as well, and a table that lost files gets a new one.
     Only one job at a time may add captures.
