@@ -27,6 +27,8 @@ from matchday.llm.tables import Workspace
 BLOCK_VALUES = 1 << 20  # vector components in one broadcast block of anchors
 STEP = 512  # rows that a walk scores at a time
 SLACK = 1e-6  # of the largest possible score; covers rounding in the angles
+EXACT = 2.0**53  # doubles hold all whole numbers up to here
+LARGEST = np.iinfo(np.int64).max
 
 
 @dataclass
@@ -69,6 +71,24 @@ def direction_groups(vectors: np.ndarray, turns: int = 4) -> list[tuple[np.ndarr
     return groups
 
 
+def inner_products(anchors: np.ndarray, rows: np.ndarray, whole: bool) -> np.ndarray:
+    """Scores of all pairs; with ``whole`` as 64-bit integers, those beyond their range as the nearest one."""
+    scores = anchors @ rows.T
+    if not whole:
+        return scores
+    if np.abs(anchors).sum(axis=1).max(initial=0) * np.abs(rows).max(initial=0) < EXACT:
+        return scores.astype(np.int64)
+    # Sums may pass the range on the way: integers wrap around, and back again.
+    edge = np.nextafter(float(LARGEST), 0)
+    exact = np.clip(anchors, -edge, edge).astype(np.int64) @ np.clip(rows, -edge, edge).astype(np.int64).T
+    return np.where(scores >= LARGEST, LARGEST, np.where(scores <= -LARGEST, -LARGEST, exact))
+
+
+def _ends(dtype: np.dtype) -> tuple:
+    """What no score of this type lies below and above."""
+    return (-LARGEST, LARGEST) if dtype == np.int64 else (-np.inf, np.inf)
+
+
 class Best:
     """The ``k`` best rows of each anchor and slot so far; a slot takes scores from ``low`` to ``high``.
 
@@ -77,8 +97,9 @@ class Best:
 
     def __init__(self, low: np.ndarray, high: np.ndarray, k: int):
         self.slots, self.k, self.high = low.shape[1], k, high
-        self.need = low.astype(float)
-        self.scores = np.full((low.size, k), -np.inf)
+        self.need = low.copy()
+        self.none = _ends(low.dtype)[0]
+        self.scores = np.full((low.size, k), self.none, low.dtype)
         self.ids = np.full((low.size, k), np.iinfo(np.int64).max)
 
     def add(self, slot: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
@@ -124,7 +145,7 @@ class Search:
                 if not len(members):
                     break
                 part = order[at : at + STEP]
-                scores = self.anchors.vectors[members] @ rows.vectors[part].T
+                scores = inner_products(self.anchors.vectors[members], rows.vectors[part], self.low.dtype == np.int64)
                 fits = (self.anchors.labels[members][:, None] == rows.labels[part]) == self.same_label
                 fits &= self.anchors.ids[members][:, None] != rows.ids[part]
                 for slot in range(best.slots):
@@ -146,7 +167,7 @@ def _found(search, dimensions: int) -> Callable:
         for batch in batches:
             if batch.num_rows:
                 wanted.walk(Rows.read(batch, dimensions), best)
-        slot, place = np.nonzero(best.scores > -np.inf)
+        slot, place = np.nonzero(best.scores > best.none)
         yield pa.RecordBatch.from_arrays(
             [pa.array(wanted.anchors.ids[slot // best.slots]), pa.array((slot % best.slots).astype(np.int32)),
              pa.array(best.ids[slot, place]), pa.array(best.scores[slot, place])], ["anchor_id", "slot", "found_id", "score"])
@@ -156,7 +177,8 @@ def _found(search, dimensions: int) -> Callable:
 def _ranked(spark: SparkSession, rows: DataFrame, search: Search, dimensions: int) -> DataFrame:
     """The best rows of every anchor and slot: ``(anchor_id, slot, rank, found_id, score)``."""
     shared = spark.sparkContext.broadcast(search.with_floor())
-    found = rows.mapInArrow(_found(shared, dimensions), "anchor_id long, slot int, found_id long, score double")
+    score = "long" if search.low.dtype == np.int64 else "double"
+    found = rows.mapInArrow(_found(shared, dimensions), f"anchor_id long, slot int, found_id long, score {score}")
     place = Window.partitionBy("anchor_id", "slot").orderBy(F.col("score").desc(), "found_id")
     return found.withColumn("rank", F.row_number().over(place)).filter(F.col("rank") <= search.k)
 
@@ -171,7 +193,7 @@ def usable_rows(vectors: DataFrame) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, vectors: DataFrame, is_anchor: F.Column, positives: int = 5, negatives: int = 10,
-                   least_percent: int = 30, most_percent: int = 90) -> DataFrame:
+                   least_percent: int = 30, most_percent: int = 90, whole: bool = False) -> DataFrame:
     """For each anchor and each of its best same-label rows, the best rows of other labels within a score window.
 
     ``vectors`` holds ``vec_id``, ``label`` and ``vector``; other columns are
@@ -180,6 +202,9 @@ def hard_negatives(spark: SparkSession, vectors: DataFrame, is_anchor: F.Column,
     with a negative score has none.  Returns ``(anchor_id, positive_id, rank,
     negative_id, positive_score, negative_score)``.
 
+    Scores are doubles.  With ``whole``, for vectors of whole numbers, they
+    are exact 64-bit integers, also where doubles would round.
+
     Rows without an id, label or vector, or with a null or non-finite
     component, take no part.  Shorter vectors are filled up with zeros.  An
     anchor alone with its label has no rows; an empty table gives none.
@@ -193,27 +218,33 @@ def hard_negatives(spark: SparkSession, vectors: DataFrame, is_anchor: F.Column,
     result = f"{space.root}/result"
     for block in range(blocks):
         own = Rows.read(anchors.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow(), dimensions)
-        _mine_block(spark, rows, own, dimensions, positives, negatives, (least_percent, most_percent)).write.mode("append").parquet(result)
+        _mine_block(spark, rows, own, dimensions, positives, negatives, (least_percent, most_percent), whole).write.mode("append").parquet(result)
     return spark.read.parquet(result)
 
 
 def _mine_block(spark: SparkSession, rows: DataFrame, anchors: Rows, dimensions: int, positives: int, negatives: int,
-                percent: tuple[int, int]) -> DataFrame:
+                percent: tuple[int, int], whole: bool) -> DataFrame:
     groups = direction_groups(anchors.vectors) if len(anchors.ids) else []
-    anywhere = np.full((len(anchors.ids), 1), np.inf)
+    lowest, highest = _ends(np.dtype(np.int64 if whole else float))
+    anywhere = np.full((len(anchors.ids), 1), highest)
     search = Search(anchors, groups, True, -anywhere, anywhere, positives)
     matches = _ranked(spark, rows, search, dimensions).select("anchor_id", "rank", F.col("found_id").alias("positive_id"), F.col("score").alias("positive_score"))
     known = matches.toArrow()
     place = np.argsort(anchors.ids)
     at = place[np.searchsorted(anchors.ids, known.column("anchor_id").to_numpy(), sorter=place)]
     # Slots without a positive take no score at all.
-    low, high = np.full((len(anchors.ids), positives), np.inf), np.full((len(anchors.ids), positives), -np.inf)
+    low, high = np.full((len(anchors.ids), positives), highest), np.full((len(anchors.ids), positives), lowest)
     slot, score = known.column("rank").to_numpy() - 1, known.column("positive_score").to_numpy()
-    low[at, slot], high[at, slot] = percent[0] * score, percent[1] * score
-    # A hundredfold anchor makes scores comparable with limits in per cent, without rounding.
-    hundredfold = Rows(anchors.ids, anchors.labels, 100 * anchors.vectors)
-    found = _ranked(spark, rows, Search(hundredfold, groups, False, low, high, negatives), dimensions)
+    if whole:
+        score = score.astype(object)  # a percentage times a score may need more than 64 bits
+        low[at, slot], high[at, slot] = -(-percent[0] * score // 100), percent[1] * score // 100
+        compared, negative_score = anchors, F.col("score")
+    else:
+        low[at, slot], high[at, slot] = percent[0] * score, percent[1] * score
+        # A hundredfold anchor makes scores comparable with limits in per cent, without rounding.
+        compared, negative_score = Rows(anchors.ids, anchors.labels, 100 * anchors.vectors), F.col("score") / 100
+    found = _ranked(spark, rows, Search(compared, groups, False, low, high, negatives), dimensions)
     pairs = spark.createDataFrame(known).withColumn("slot", F.col("rank") - 1).drop("rank")
     return found.join(pairs, ["anchor_id", "slot"]).select(
         "anchor_id", "positive_id", "rank", F.col("found_id").alias("negative_id"), "positive_score",
-        (F.col("score") / 100).alias("negative_score"))
+        negative_score.alias("negative_score"))

@@ -68,3 +68,21 @@ def test_shorter_vectors_repeated_ids_and_empty_tables(spark):
     assert _found(spark, [], 1) == [] and _found(spark, [(0, 1, [1.0])], 1) == []
     rows = [(0, 1, [9.0, 1.0]), (1, 1, [10.0]), (2, 2, [5.0, 0.0]), (2, 2, [5.0, 0.0]), (3, 2, [8.5])]
     assert set(_found(spark, rows, 10)) == {(0, 1, 1, 3, 90.0, 76.5), (0, 1, 2, 2, 90.0, 45.0)}
+
+
+def test_large_whole_numbers_are_scored_exactly(spark):
+    # Scores near 10^17, where doubles are 16 apart.
+    rows = [(i, label, [1e8 * x + i for x in v]) for i, label, v in _made_up(300)]
+    rows = [(i, label, [x // 8 for x in v]) for i, label, v in rows]
+    held = [(i, label, [int(x) for x in v]) for i, label, v in rows]
+    table = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)
+    found = {tuple(r) for r in hn.hard_negatives(spark, table, F.col("vec_id") % 30 == 0, whole=True).collect()}
+    expected = set()
+    for anchor, own, vector in held:
+        if anchor % 30 == 0:
+            scored = sorted((-sum(a * b for a, b in zip(vector, v)), i, label) for i, label, v in held if i != anchor)
+            for s, positive, _ in [x for x in scored if x[2] == own][:5]:
+                fits = [x for x in scored if x[2] != own and 30 * -s <= 100 * -x[0] <= 90 * -s]
+                expected |= {(anchor, positive, rank, i, -s, -n) for rank, (n, i, _) in enumerate(fits[:10], 1)}
+    assert len(found) > 100 and found == expected
+    assert max(r[4] for r in found) > 2**55
