@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from test_feed import PAYLOAD, el, events
 
+from matchday import runtime
 from matchday.operators import snapshots
 from matchday.plans import stages
 from matchday.sources import snapshot_log
@@ -109,3 +110,24 @@ def test_the_stored_log_grows_by_new_captures_only(spark, payloads, tmp_path):
 def test_a_log_without_captures_has_no_rows(spark, payloads, tmp_path):
     payloads.limit(0).write.parquet(f"{tmp_path}/snapshot_payloads.parquet")
     assert stages.snapshot_log(spark, str(tmp_path)).count() == 0
+
+
+def test_rows_that_list_all_players_are_not_shuffled(spark, tmp_path, capsys):
+    # A made-up capture, split over two rows of which one came twice.
+    row = lambda i: f"""SELECT 'a' AS file_name, timestamp'2025-08-01 06:00:00Z' AS snapshot_time, timestamp'2025-08-01 06:01:00Z' AS landed_at,
+        array(named_struct('id', 1, 'is_current', false, 'is_next', true, 'deadline_time', '2025-08-02T06:00:00Z')) AS events,
+        array(named_struct('id', 7L, 'short_name', 'ABC')) AS teams,
+        array(named_struct({", ".join(f"'{f}', {i if f == 'id' else 7}L" for f in snapshots.ELEMENT_FIELDS)})) AS elements"""
+    spark.sql(" UNION ALL ".join(row(i) for i in (1, 2, 2))).write.parquet(str(tmp_path / "landed"))
+    log = snapshots.flatten_snapshots(spark.read.parquet(str(tmp_path / "landed")))
+    log.explain("formatted")
+    shuffles = [step for step in capsys.readouterr().out.split("\n\n") if " Exchange" in step.split("\n")[0]]
+    assert shuffles and not any("elements#" in step for step in shuffles)
+    assert sorted((r["element"], r["team"]) for r in log.collect()) == [(1, "ABC"), (2, "ABC")]
+
+
+def test_single_rows_are_read_only_within_the_block(spark):
+    before = spark.conf.get(runtime.READ_AT_ONCE)
+    with runtime.rows_read_singly(spark):
+        assert spark.conf.get(runtime.READ_AT_ONCE) == "1"
+    assert spark.conf.get(runtime.READ_AT_ONCE) == before
