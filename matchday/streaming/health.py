@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from matchday.functions.seasons import utc_date
 from matchday.operators.snapshots import flatten_snapshots, snapshot_health
+from matchday.runtime import rows_read_singly
 
 DATE = "snapshot_date"
 HEALTH_COLUMNS = ("snapshot_time", "landed_at", "players", "flagged", "doubtful", "with_news", "prev_players", "thin")
@@ -73,8 +74,9 @@ def run_snapshot_health(payloads: DataFrame, folder: str, checkpoint_dir: str) -
         if times:
             _note_landings(rows, folder)
             _health_of(spark, folder, times).withColumn("batch", F.lit(number)).coalesce(1).write.mode("append").parquet(f"{folder}/health")
-    query = payloads.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    query.awaitTermination()
+    with rows_read_singly(payloads.sparkSession):
+        query = payloads.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def latest_health(spark: SparkSession, folder: str) -> DataFrame:
